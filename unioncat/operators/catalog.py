@@ -169,3 +169,112 @@ def refresh_catalog(old_catalog: DataFrame, store: DataFrame, holdings: DataFram
     votes = attach_votes(ex, vote_entries(ex, libs)).join(dirty, "match_key", "left_semi")
     fresh = assemble(members, offers, demands, votes)
     return kept.select(*CATALOG_COLUMNS).unionByName(fresh)
+
+
+KIND_COLUMNS = {"offers": ["offer_ids", "offers"], "demands": ["demand_libraries", "demands"],
+                "votes": ["wanted_by", "declined_by"]}
+
+
+def reset_annotations(catalog: DataFrame, kinds=("offers", "demands", "votes"), keys=None) -> DataFrame:
+    """Empty the arrays of the chosen kinds, everywhere or only for ``keys``.
+
+    Clearing offers for given keys clears their votes too.  Rows are never
+    removed.
+    """
+    kinds = set(kinds)
+    if keys is not None and "offers" in kinds:
+        kinds.add("votes")
+    scope = F.lit(True) if keys is None else F.col("match_key").isin(list(keys))
+    cols = {c for k in kinds for c in KIND_COLUMNS[k]}
+    return catalog.select(*[F.when(scope, _empty(c)).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
+                            for c in catalog.columns])
+
+
+def annotation_counts(catalog: DataFrame) -> DataFrame:
+    return catalog.select("match_key", "n_records", F.size("offers").alias("n_offer_lines"),
+                          F.size("demands").alias("n_demands"), F.size("wanted_by").alias("n_wanted"),
+                          F.size("declined_by").alias("n_declined"))
+
+
+def reload_annotations(catalog: DataFrame, kind: str, fresh: DataFrame) -> DataFrame:
+    """Replace one kind of annotation everywhere with ``fresh`` (per-key arrays).
+
+    Keys of ``fresh`` missing from the catalogue are added with zero members.
+    """
+    cols = KIND_COLUMNS[kind]
+    base = catalog.select(*[c for c in catalog.columns if c not in cols])
+    j = base.join(fresh.select("match_key", *cols), "match_key", "full")
+    out = []
+    for c in CATALOG_COLUMNS:
+        if c in ("n_records", "n_copies"):
+            out.append(F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c))
+        elif c in _EMPTY or c in ("offers", "demands"):
+            out.append(F.coalesce(F.col(c), _empty(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out)
+
+
+def edited_exchange(ex: Exchange, edits: DataFrame) -> tuple[Exchange, DataFrame]:
+    """The exchange as individual edits leave it, and the keys those edits touch.
+
+    ``edits`` has ``kind`` (offer, demand, vote), ``id``, ``action`` (add,
+    withdraw) and ``seq``; per (kind, id) only the edit with the highest
+    ``seq`` counts.  A withdrawn offer, demand or vote leaves its table; an
+    added offer counts as closed.
+    """
+    last = edits.groupBy("kind", "id").agg(F.max_by("action", "seq").alias("action"))
+    pick = lambda k, a: dims.small(last.where((F.col("kind") == k) & (F.col("action") == a)).select("id"))
+    w_off, a_off = pick("offer", "withdraw"), pick("offer", "add")
+    w_dem, w_vote = pick("demand", "withdraw"), pick("vote", "withdraw")
+    offers = (ex.offers.join(w_off.withColumnRenamed("id", "offer_id"), "offer_id", "left_anti")
+              .join(a_off.withColumnRenamed("id", "offer_id").withColumn("_add", F.lit(True)), "offer_id", "left")
+              .withColumn("closed", F.col("closed") | F.coalesce(F.col("_add"), F.lit(False))).drop("_add"))
+    demands = ex.demands.join(w_dem.withColumnRenamed("id", "demand_id"), "demand_id", "left_anti")
+    votes = ex.votes.join(w_vote.withColumnRenamed("id", "vote_id"), "vote_id", "left_anti")
+    touched_offers = w_off.unionByName(a_off).withColumnRenamed("id", "offer_id")
+    keys = (ex.offer_items.join(touched_offers, "offer_id", "left_semi").select("match_key")
+            .unionByName(ex.demands.join(last.where(F.col("kind") == "demand").select(
+                F.col("id").alias("demand_id")), "demand_id", "left_semi").select("match_key"))
+            .unionByName(ex.votes.join(last.where(F.col("kind") == "vote").select(F.col("id").alias("vote_id")),
+                                       "vote_id", "left_semi")
+                         .join(ex.offer_items.select("item_id", "match_key"), "item_id").select("match_key"))
+            .where(F.col("match_key").isNotNull()).distinct())
+    return Exchange(offers, ex.offer_items, demands, votes, ex.libraries), keys
+
+
+def apply_annotation_changes(catalog: DataFrame, ex: Exchange, edits: DataFrame) -> DataFrame:
+    """The catalogue after individual edits; only the touched keys are recomputed.
+
+    Returns the full new catalogue; ``changed_annotations`` lists the keys
+    whose arrays differ.
+    """
+    new_ex, keys = edited_exchange(ex, edits)
+    libs = dims.small(new_ex.libraries.select("library_id", "code"))
+    offers = attach_offers(new_ex).join(keys, "match_key", "left_semi")
+    demands = attach_demands(new_ex, libs.withColumnRenamed("code", "library")).join(keys, "match_key", "left_semi")
+    votes = attach_votes(new_ex, vote_entries(new_ex, libs)).join(keys, "match_key", "left_semi")
+    touched = catalog.join(keys, "match_key", "left_semi")
+    members = touched.select("match_key", *MEMBER_COLUMNS).where(F.col("n_records") > 0)
+    fresh = assemble(members, offers, demands, votes)
+    return catalog.join(keys, "match_key", "left_anti").select(*CATALOG_COLUMNS).unionByName(fresh)
+
+
+def changed_annotations(old: DataFrame, new: DataFrame) -> DataFrame:
+    cols = ["offer_ids", "demand_libraries", "wanted_by", "declined_by"]
+    o = old.select("match_key", F.struct(*cols).alias("_o"))
+    n = new.select("match_key", *cols, F.struct(*cols).alias("_n"))
+    j = n.join(o, "match_key", "full")
+    return j.where(~F.col("_n").eqNullSafe(F.col("_o"))).select(
+        "match_key", *[F.coalesce(F.col(c), _empty(c)).alias(c) for c in cols])
+
+
+def catalog_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys added, deleted or updated between two catalogue versions."""
+    cols = [c for c in CATALOG_COLUMNS if c != "match_key"]
+    o = old.select("match_key", F.struct(*cols).alias("_o"), F.lit(True).alias("_in_old"))
+    n = new.select("match_key", F.struct(*cols).alias("_n"), F.lit(True).alias("_in_new"))
+    j = o.join(n, "match_key", "full")
+    change = (F.when(F.col("_in_old").isNull(), F.lit("add")).when(F.col("_in_new").isNull(), F.lit("delete"))
+              .when(~F.col("_o").eqNullSafe(F.col("_n")), F.lit("update")))
+    return j.select("match_key", change.alias("change")).where(F.col("change").isNotNull())

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.marc import FIELD_COLUMNS
+from ..functions.marc import FIELD_COLUMNS, subfield_values
 from ..sources import feed
 from . import matching
 
@@ -38,15 +38,18 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]
     return df.groupBy(key).agg(v.alias("_v")).select(key, "_v.*")
 
 
-def keyed_deliveries(pages: DataFrame, rules: str = "compat", escaped: bool = True) -> DataFrame:
+def keyed_deliveries(pages: DataFrame, rules: str = "compat", escaped: bool = True,
+                     keep_rejects: bool = False) -> DataFrame:
     """Every parseable delivery with an identifier, with its fields and keys.
 
     Tombstones carry null keys.  Deliveries whose payload cannot be parsed
     are rejects and are left out (``route_changes`` reports them).
     """
-    d = feed.deliveries(pages, escaped).where(F.col("parse_ok") & F.col("record_id").isNotNull())
+    d = feed.deliveries(pages, escaped).where(F.col("record_id").isNotNull())
+    if not keep_rejects:
+        d = d.where(F.col("parse_ok"))
     k = matching.keyed(d, "marc", rules)
-    live = ~F.col("deleted")
+    live = ~F.col("deleted") & F.col("parse_ok")
     return k.select(
         *[c for c in k.columns if c not in ("match_key", "key_type", "is_national")],
         F.when(live, F.col("match_key")).alias("match_key"),
@@ -54,6 +57,7 @@ def keyed_deliveries(pages: DataFrame, rules: str = "compat", escaped: bool = Tr
         F.when(live, F.col("is_national")).alias("is_national"),
         F.when(live, catalog_year(F.col("c008"))).alias("catalog_year"),
         F.when(live, feed.marc_xml(F.col("marc"))).alias("xml"),
+        F.when(live, F.array_distinct(subfield_values(F.col("marc"), "650", "a"))).alias("subjects"),
     )
 
 
@@ -158,6 +162,6 @@ def lookup_records(ids: DataFrame, store: DataFrame) -> DataFrame:
     """The live stored record for each requested id; a miss gives nulls and ``<xml/>``."""
     live_rows = live(store).select("record_id", "source", "datestamp", "match_key", "xml")
     j = ids.select("record_id").distinct().join(live_rows, "record_id", "left")
-    found = F.col("datestamp").isNotNull() | F.col("match_key").isNotNull()
+    found = F.col("source").isNotNull()
     return j.select("record_id", found.alias("found"), "source", "datestamp", "match_key",
                     F.when(found, F.col("xml")).otherwise(F.lit("<xml/>")).alias("xml"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog
+from ..operators import catalog, holdings, search, text
+from ..operators import exchange as exchange_ops
+from ..operators import store as store_mod
 from . import common
 
 
@@ -35,3 +37,118 @@ def attach_demands(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_votes(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attach_votes(common.exchange(spark, root))
+
+
+def refresh_catalog(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
+    """Incremental index run: the catalogue before ``cut`` refreshed with later pages.
+
+    Runs the whole job: the previous catalogue version is written, the
+    refreshed one is written as a new version and the high-water mark moves
+    only after that write.
+    """
+    from . import versions
+    cut = common.default_cut(spark, root) if cut is None else cut
+    t = F.lit(cut).cast("timestamp")
+    p = common.pages(spark, root)
+    hold, ex = common.table(spark, root, "holdings"), common.exchange(spark, root)
+    old_store = store_mod.current_versions(store_mod.keyed_deliveries(p.where(F.col("window_start") < t)),
+                                           common.CATALOG_INPUTS)
+    old_cat = catalog.rebuild_catalog(store_mod.live(old_store), hold, ex)
+    shelf = versions.VersionedTable(out or versions.default_root(spark, "catalog"))
+    shelf.write(old_cat, meta={"high_water": str(cut)})
+    batch = store_mod.keyed_deliveries(p.where(F.col("window_start") >= t))
+    new_store = store_mod.upsert_records(old_store, batch)
+    changes = new_store.where(F.col("window_start") >= t)
+    prev = shelf.read_latest(spark)
+    fresh = catalog.refresh_catalog(prev, new_store, hold, ex, changes)
+    shelf.write(fresh, meta={"high_water": str(p.agg(F.max("window_start")).first()[0])})
+    return shelf.read_latest(spark).drop("offers", "demands")
+
+
+def _catalogue(spark, root):
+    return common.catalogue(spark, root)
+
+
+def reload_offers(spark: SparkSession, root: str) -> DataFrame:
+    cat = catalog.reload_annotations(_catalogue(spark, root), "offers", catalog.attach_offers(common.exchange(spark, root)))
+    return cat.where(F.size("offer_ids") > 0).select("match_key", "n_records", "offer_ids", "offers")
+
+
+def reload_demands(spark: SparkSession, root: str) -> DataFrame:
+    cat = catalog.reload_annotations(_catalogue(spark, root), "demands",
+                                     catalog.attach_demands(common.exchange(spark, root)))
+    return cat.where(F.size("demands") > 0).select("match_key", "n_records", "demand_libraries", "demands")
+
+
+def reload_votes(spark: SparkSession, root: str) -> DataFrame:
+    cat = catalog.reload_annotations(_catalogue(spark, root), "votes", catalog.attach_votes(common.exchange(spark, root)))
+    return (cat.where((F.size("wanted_by") > 0) | (F.size("declined_by") > 0))
+            .select("match_key", "n_records", "wanted_by", "declined_by"))
+
+
+def reset_annotations(spark: SparkSession, root: str, kinds=("offers", "demands", "votes"), keys=None) -> DataFrame:
+    return catalog.annotation_counts(catalog.reset_annotations(_catalogue(spark, root), kinds, keys))
+
+
+def catalog_delta(spark: SparkSession, root: str, cut=None) -> DataFrame:
+    cut = common.default_cut(spark, root) if cut is None else cut
+    return catalog.catalog_delta(common.catalogue(spark, root, before=cut), common.catalogue(spark, root))
+
+
+def search_catalog(spark: SparkSession, root: str, year_from=None, year_to=None, source=None, national=None,
+                   limit: int = 100) -> DataFrame:
+    return search.search_catalog(_catalogue(spark, root), year_from, year_to, source, national, limit)
+
+
+def filter_annotated(spark: SparkSession, root: str, kinds=("offers", "demands", "wanted", "declined")) -> DataFrame:
+    return search.filter_annotated(_catalogue(spark, root), kinds)
+
+
+def facet_counts(spark: SparkSession, root: str, source=None, national=None, status=None) -> DataFrame:
+    return search.facet_counts(_catalogue(spark, root), source, national, status)
+
+
+def year_stats(spark: SparkSession, root: str, source=None, national=None, status=None) -> DataFrame:
+    return search.year_stats(_catalogue(spark, root), source, national, status)
+
+
+def term_counts(spark: SparkSession, root: str, field: str = "sources", prefix: str = "", limit: int = 10) -> DataFrame:
+    return search.term_counts(_catalogue(spark, root), field, prefix, limit)
+
+
+def approx_year_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return search.approx_year_quantiles(_catalogue(spark, root))
+
+
+def classify_shelfmarks(spark: SparkSession, root: str) -> DataFrame:
+    return holdings.classify_shelfmarks(common.table(spark, root, "holdings"), common.table(spark, root, "prefixes"))
+
+
+def collection_flags(spark: SparkSession, root: str) -> DataFrame:
+    cls = classify_shelfmarks(spark, root)
+    return holdings.collection_flags(common.live_records(spark, root), cls)
+
+
+def localize_labels(spark: SparkSession, root: str, locale: str = "cs", prefix: str = "status") -> DataFrame:
+    return holdings.localize_labels(common.table(spark, root, "holdings"), common.table(spark, root, "translations"),
+                                    locale, prefix)
+
+
+def group_duplicates(spark: SparkSession, root: str, fold: bool = True) -> DataFrame:
+    return text.group_duplicates(common.live_fields(spark, root), fold)
+
+
+def group_title_variants(spark: SparkSession, root: str) -> DataFrame:
+    return text.group_title_variants(common.live_fields(spark, root))
+
+
+def sort_titles(spark: SparkSession, root: str) -> DataFrame:
+    return text.sort_titles(common.live_records(spark, root, ["title"]))
+
+
+def cross_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return text.cross_key_duplicates(common.live_fields(spark, root))
+
+
+def orphan_annotations(spark: SparkSession, root: str) -> DataFrame:
+    return exchange_ops.orphan_annotations(common.live_records(spark, root), common.exchange(spark, root))

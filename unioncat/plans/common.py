@@ -49,3 +49,10 @@ def catalogue(spark: SparkSession, root: str, before=None) -> DataFrame:
     """The rebuilt catalogue over all pages (or pages before a cut)."""
     recs = live_records(spark, root, CATALOG_INPUTS, before=before)
     return catalog.rebuild_catalog(recs, table(spark, root, "holdings"), exchange(spark, root))
+
+
+def default_cut(spark: SparkSession, root: str):
+    """A cut that leaves roughly the newest tenth of harvest windows as the new batch."""
+    p = pages(spark, root)
+    v = p.agg(F.percentile_approx(F.unix_micros("window_start"), 0.9, 10000).alias("c")).first()["c"]
+    return None if v is None else spark.range(1).select(F.timestamp_micros(F.lit(v)).alias("t")).first()["t"]

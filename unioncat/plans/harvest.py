@@ -73,3 +73,114 @@ def flag_national(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_identifiers(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     return matching.audit_identifiers(common.live_records(spark, root, ["f020a"]), strict)
+
+
+def upsert_records(spark: SparkSession, root: str, cut=None) -> DataFrame:
+    """The store before ``cut`` with the deliveries of later pages applied to it."""
+    cut = common.default_cut(spark, root) if cut is None else cut
+    p = common.pages(spark, root)
+    t = F.lit(cut).cast("timestamp")
+    old = store.current_versions(store.keyed_deliveries(p.where(F.col("window_start") < t)), [])
+    batch = store.keyed_deliveries(p.where(F.col("window_start") >= t))
+    return store.upsert_records(old, batch).select(*store.STORE_COLUMNS, "old_match_key")
+
+
+def apply_deletes(spark: SparkSession, root: str) -> DataFrame:
+    p = common.pages(spark, root)
+    d = store.keyed_deliveries(p)
+    return store.apply_deletes(d, store.current_versions(d, []))
+
+
+def scan_changes(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
+    s = common.record_store(spark, root)
+    if as_of is None:
+        as_of = s.agg(F.max("datestamp")).first()[0]
+    return store.scan_changes(s, since, as_of)
+
+
+def page_records(spark: SparkSession, root: str, after=None, size: int = 100) -> DataFrame:
+    return store.page_records(common.record_store(spark, root), after, size)
+
+
+def representative_records(spark: SparkSession, root: str, keys=None) -> DataFrame:
+    return store.representative_records(common.live_records(spark, root), keys)
+
+
+def lookup_records(spark: SparkSession, root: str) -> DataFrame:
+    """The stored record of every identifier the holdings name."""
+    ids = common.table(spark, root, "holdings").select("record_id")
+    return store.lookup_records(ids, common.record_store(spark, root, ["xml"]))
+
+
+def record_versions(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import reports
+    p = common.pages(spark, root)
+    d = store.keyed_deliveries(p, keep_rejects=True)
+    s = store.current_versions(store.keyed_deliveries(p), [])
+    return reports.record_versions(d, s)
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import reports
+    return reports.run_summary(feed.page_facts(common.pages(spark, root)))
+
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import reports
+    return reports.source_quality_report(common.record_store(spark, root), common.table(spark, root, "holdings"))
+
+
+def harvest_windows(spark: SparkSession, root: str, until=None) -> DataFrame:
+    """Each feed's backlog cut into windows of its unit, up to ``until`` (default: the newest window start)."""
+    from ..operators import windows
+    p = common.pages(spark, root)
+    if until is None:
+        until = p.agg(F.max("window_start")).first()[0]
+    earliest = (store.keyed_deliveries(p).groupBy("source").agg(F.min("datestamp").alias("earliest")))
+    return windows.harvest_windows(common.table(spark, root, "feeds"), earliest, until)
+
+
+def rekey_records(spark: SparkSession, root: str, rules: str = "compat") -> DataFrame:
+    from ..operators import rekey
+    rows, _ = rekey.rekey_records(common.live_records(spark, root, ["xml"]), rules)
+    return rows
+
+
+def key_migration_impact(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import rekey
+    rows, _ = rekey.rekey_records(common.live_records(spark, root, ["xml"]), "clean")
+    return rekey.key_migration_impact(rows, common.table(spark, root, "offer_items"),
+                                      common.table(spark, root, "demands"))
+
+
+def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import search
+    return search.approx_distinct_titles(common.live_records(spark, root))
+
+
+def approx_top_terms(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
+    from ..operators import search
+    return search.frequent_terms(common.live_records(spark, root, ["subjects"]), "subjects", support)
+
+
+def identifier_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of live records linked by key, ISBN-13, national number or title variant."""
+    from ..functions import filing
+    from ..functions import keys as K
+    from ..operators import clusters
+    recs = common.live_fields(spark, root)
+    variant = filing.variant_fingerprint(F.concat(F.col("title"), F.col("author"), F.col("year")))
+    links = F.array(
+        F.concat(F.lit("k:"), F.col("match_key")),
+        F.when(K.isbn_ok(F.col("f020a")), F.concat(F.lit("i:"), K.isbn13(F.col("f020a")))),
+        F.when(F.col("f015a") != "", F.concat(F.lit("n:"), F.col("f015a"))),
+        F.when(F.col("title") != "", F.concat(F.lit("v:"), variant)))
+    edges = recs.select("record_id", F.explode(F.filter(links, lambda x: x.isNotNull())).alias("link"))
+    comp = clusters.connected_components(edges)
+    sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "cluster_id").select("record_id", "cluster_id", "cluster_size")
+
+
+def extract_paths(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import paths
+    return paths.page_paths(common.pages(spark, root))
