@@ -58,10 +58,9 @@ _SRC, _DST = _one_to_one()
 
 def filing_key(title: Column) -> Column:
     """The Czech filing key of a title."""
-    s = title
+    s = F.translate(title, _SRC, _DST)
     for ch, out in {**CZECH_OWN, **SPELLED}.items():
         s = F.replace(s, F.lit(ch), F.lit(out))
-    s = F.translate(s, _SRC, _DST)
     return F.trim(F.replace(s, F.lit("CH"), F.lit("H|")))
 
 
