@@ -40,29 +40,37 @@ def attach_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_catalog(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
-    """Incremental index run: the catalogue before ``cut`` refreshed with later pages.
-
-    Runs the whole job: the previous catalogue version is written, the
-    refreshed one is written as a new version and the high-water mark moves
-    only after that write.
+    """Incremental index run over the pages at or after ``cut``.
+
+    The state a previous run left -- record store and catalogue built from
+    the pages before ``cut``, with ``cut`` as the high-water mark -- is
+    written first.  The run then reads the mark, keys only the pages at or
+    after it, upserts them into the store, refreshes only the dirty groups,
+    writes store and catalogue as new versions and, last, commits the new
+    mark with the catalogue.
     """
     from . import versions
     cut = common.default_cut(spark, root) if cut is None else cut
-    t = F.lit(cut).cast("timestamp")
     p = common.pages(spark, root)
     hold, ex = common.table(spark, root, "holdings"), common.exchange(spark, root)
-    old_store = store_mod.current_versions(store_mod.keyed_deliveries(p.where(F.col("window_start") < t)),
-                                           common.CATALOG_INPUTS)
-    old_cat = catalog.rebuild_catalog(store_mod.live(old_store), hold, ex)
-    shelf = versions.VersionedTable(out or versions.default_root(spark, "catalog"))
-    shelf.write(old_cat, meta={"high_water": str(cut)})
-    batch = store_mod.keyed_deliveries(p.where(F.col("window_start") >= t))
-    new_store = store_mod.upsert_records(old_store, batch)
-    changes = new_store.where(F.col("window_start") >= t)
-    prev = shelf.read_latest(spark)
-    fresh = catalog.refresh_catalog(prev, new_store, hold, ex, changes)
-    shelf.write(fresh, meta={"high_water": str(p.agg(F.max("window_start")).first()[0])})
-    return shelf.read_latest(spark).drop("offers", "demands")
+    work = out or versions.default_root(spark, "catalog")
+    stores, cats = versions.VersionedTable(work + "/store"), versions.VersionedTable(work + "/catalog")
+
+    ws = F.col("window_start")
+    before = store_mod.current_versions(store_mod.keyed_deliveries(p.where(ws < F.lit(cut).cast("timestamp"))),
+                                        common.CATALOG_INPUTS)
+    stores.write(before)
+    cats.write(catalog.rebuild_catalog(store_mod.live(stores.read_latest(spark)), hold, ex),
+               meta={"high_water": str(cut)})
+
+    mark = F.lit(cats.meta(spark)["high_water"]).cast("timestamp")
+    batch = store_mod.keyed_deliveries(p.where(ws >= mark))
+    stores.write(store_mod.upsert_records(stores.read_latest(spark), batch))
+    current = stores.read_latest(spark)
+    fresh = catalog.refresh_catalog(cats.read_latest(spark), current, hold, ex, current.where(ws >= mark))
+    new_mark = current.agg(F.max("window_start")).first()[0]
+    cats.write(fresh, meta={"high_water": str(new_mark)})
+    return cats.read_latest(spark).drop("offers", "demands")
 
 
 def _catalogue(spark, root):

@@ -14,8 +14,16 @@ CATALOG_INPUTS = ["title", "catalog_year"]
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
+    """Feed pages, spread over the session's cores when the files give fewer splits.
+
+    Parsing is CPU-bound per page; a table stored as a few large row groups
+    would otherwise be parsed by a few tasks.  A table that already splits
+    into enough partitions is read as it is, with no shuffle.
+    """
     configure(spark)
-    return read_table(spark, root, "feed_pages")
+    p = read_table(spark, root, "feed_pages")
+    want = spark.sparkContext.defaultParallelism * 2
+    return p.repartition(want) if p.rdd.getNumPartitions() < want else p
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

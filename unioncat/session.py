@@ -25,13 +25,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "unioncat") -> SparkSession:
-    """A local session for development and tests."""
+def build_session(master: str = "local[*]", partitions: int = 8, app: str = "unioncat",
+                  extra: dict | None = None) -> SparkSession:
+    """A local session for development and tests; ``extra`` adds builder settings."""
     b = (SparkSession.builder.master(master).appName(app)
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(partitions)))
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

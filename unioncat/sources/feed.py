@@ -91,7 +91,10 @@ def deliveries(pages: DataFrame, escaped: bool = True) -> DataFrame:
     give duplicate deliveries with equal ``page_hash``.
     """
     parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
-    exploded = parsed.select(*PAGE_KEY, F.posexplode(F.col("p.ListRecords.record")).alias("pos", "r"))
+    # The outer form keeps the optimizer from inferring a non-empty filter on
+    # the array, which would inline (and repeat) the page parse.
+    exploded = (parsed.select(*PAGE_KEY, F.posexplode_outer(F.col("p.ListRecords.record")).alias("pos", "r"))
+                .where(F.col("r").isNotNull()))
     header = F.col("r.header")
     deleted = F.coalesce(header["_status"] == "deleted", F.lit(False))
     marc = F.when(~deleted, marc_of(F.col("r.metadata"), escaped))
@@ -141,7 +144,7 @@ def _split(pages: DataFrame) -> DataFrame:
         F.when(error.isNotNull(), F.array(F.lit(None))).otherwise(records).alias("recs"),
     )
     rows = base.select(*PAGE_KEY, "error_code", "list_size", "token",
-                       F.posexplode("recs").alias("pos", "r"))
+                       F.posexplode_outer("recs").alias("pos", "r")).where(F.col("pos").isNotNull())
     header = F.col("r.header")
     out = rows.select(
         "source", "path", "window_start", "page_no", "page_hash",
