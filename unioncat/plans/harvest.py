@@ -136,7 +136,7 @@ def harvest_windows(spark: SparkSession, root: str, until=None) -> DataFrame:
     p = common.pages(spark, root)
     if until is None:
         until = p.agg(F.max("window_start")).first()[0]
-    earliest = (store.keyed_deliveries(p).groupBy("source").agg(F.min("datestamp").alias("earliest")))
+    earliest = feed.deliveries(p).groupBy("source").agg(F.min("datestamp").alias("earliest"))
     return windows.harvest_windows(common.table(spark, root, "feeds"), earliest, until)
 
 
