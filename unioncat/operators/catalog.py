@@ -124,10 +124,17 @@ def attach_votes(ex: Exchange, entries: DataFrame | None = None) -> DataFrame:
 
 
 def assemble(members: DataFrame, offers: DataFrame, demands: DataFrame, votes: DataFrame) -> DataFrame:
-    """Full outer join of the per-key sides; absent sides become zero members or empty arrays."""
-    j = (members.join(offers.select("match_key", "offer_ids", "offers"), "match_key", "full")
-         .join(demands, "match_key", "full")
-         .join(votes, "match_key", "full"))
+    """Full outer join of the per-key sides; absent sides become zero members or empty arrays.
+
+    The three annotation sides are joined with each other first, so the
+    members side -- the large one, already hash-partitioned on ``match_key``
+    by its aggregation -- takes part in a single join and is not shuffled
+    again.
+    """
+    annotations = (offers.select("match_key", "offer_ids", "offers")
+                   .join(demands, "match_key", "full")
+                   .join(votes, "match_key", "full"))
+    j = members.join(annotations, "match_key", "full")
     out = []
     for c in CATALOG_COLUMNS:
         if c in ("n_records", "n_copies"):
