@@ -57,6 +57,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/unioncat/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks for a write that files rows into many folders by a key.
+
+    The shuffle partition setting, at least the cluster's parallelism.  The
+    count is given explicitly, because adaptive execution would fold a
+    repartition of small rows into a few tasks, each then creating thousands
+    of folders in turn.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
