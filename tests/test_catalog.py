@@ -115,3 +115,22 @@ def test_annotation_edits_equal_rebuild_over_edited_tables(spark, root):
     recs = common.live_records(spark, root, common.CATALOG_INPUTS)
     want = catalog.rebuild_catalog(recs, read_table(spark, root, "holdings"), new_ex)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_holdings_by_source_matches_bruteforce(spark, data_dir):
+    from unioncat.plans import catalog as catalog_jobs
+    root = f"{data_dir}/odd"
+    st = bruteforce.store(root)
+    copies = defaultdict(set)
+    for h in rows(root, "holdings"):
+        copies[(h["record_id"], h["status"])].add(h["copy_id"])
+    want = defaultdict(lambda: [0, 0])
+    for (rid, status), ids in copies.items():
+        r = st.get(rid)
+        source = r["source"] if r is not None and not r["deleted"] else None
+        want[(source, status)][0] += len(ids)
+        want[(source, status)][1] += 1
+    got = {(r["source"], r["status"]): [r["n_copies"], r["n_records"]]
+           for r in catalog_jobs.holdings_by_source(spark, root).collect()}
+    assert got == dict(want)
+    assert any(s is None for s, _ in got) and any(status is None for _, status in got)

@@ -137,6 +137,10 @@ def collection_flags(spark: SparkSession, root: str) -> DataFrame:
     return holdings.collection_flags(common.live_records(spark, root), cls)
 
 
+def holdings_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return holdings.holdings_by_source(common.live_records(spark, root), common.table(spark, root, "holdings"))
+
+
 def localize_labels(spark: SparkSession, root: str, locale: str = "cs", prefix: str = "status") -> DataFrame:
     return holdings.localize_labels(common.table(spark, root, "holdings"), common.table(spark, root, "translations"),
                                     locale, prefix)
