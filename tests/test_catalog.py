@@ -129,8 +129,23 @@ def test_holdings_by_source_matches_bruteforce(spark, data_dir):
         r = st.get(rid)
         source = r["source"] if r is not None and not r["deleted"] else None
         want[(source, status)][0] += len(ids)
-        want[(source, status)][1] += 1
+        want[(source, status)][1] += rid is not None
     got = {(r["source"], r["status"]): [r["n_copies"], r["n_records"]]
            for r in catalog_jobs.holdings_by_source(spark, root).collect()}
     assert got == dict(want)
     assert any(s is None for s, _ in got) and any(status is None for _, status in got)
+
+
+def test_holdings_by_source_on_built_rows(spark):
+    from unioncat.operators import holdings
+    live = spark.createDataFrame([("r1", "A"), ("r2", "A"), ("r3", "B")], "record_id string, source string")
+    hold = spark.createDataFrame(
+        [("r1", "c1", "free"), ("r1", "c1", "free"),      # a repeated listing counts once
+         ("r1", "c2", "free"), ("r1", None, "free"),      # a listing without a copy id is a copy
+         ("r2", "c3", "lent"), ("r2", "c3", "free"),      # one copy listed under two statuses
+         ("r3", "c4", None),
+         ("gone", "c5", "free"), (None, "c6", "free")],  # not live, and no record id
+        "record_id string, copy_id string, status string")
+    got = {(r["source"], r["status"]): (r["n_copies"], r["n_records"])
+           for r in holdings.holdings_by_source(live, hold).collect()}
+    assert got == {("A", "free"): (4, 2), ("A", "lent"): (1, 1), ("B", None): (1, 1), (None, "free"): (2, 1)}
