@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, licenses, mixing, secrets
+from . import exact_dedup, licenses, mixing, quality, secrets, sentencepiece, token_counts
 from .tables import documents
 
 
@@ -48,3 +50,26 @@ def licence_labels(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(F.concat(base, "spans.licence"))), ",").alias("labels"),
         F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def sampled_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Sampled SentencePiece ids of every document, and whether they decode to its very text."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentencepiece.encode(documents(spark, root).select("doc_id", "text"), model)
+    return sentencepiece.decode(encoded, model).select(
+        "doc_id",
+        F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"),
+        "pieces",
+        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"),
+    )
+
+
+def token_totals(spark: SparkSession, root: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of ``limit`` tokens."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(documents(spark, root), tokenizer).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Figures on the words and lines of every document, and whether it stays after cleaning."""
+    return quality.line_figures(documents(spark, root))
