@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, licenses, mixing, quality, secrets, sentencepiece, token_counts
+from . import exact_dedup, licenses, mixing, quality, secrets, sentencepiece, substring_dedup, token_counts
 from .tables import documents
 
 
@@ -73,3 +73,8 @@ def token_totals(spark: SparkSession, root: str, tokenizer: str | None = None, l
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Figures on the words and lines of every document, and whether it stays after cleaning."""
     return quality.line_figures(documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words that every document loses because an earlier one has the same passage."""
+    return substring_dedup.find_repeats(documents(spark, root))

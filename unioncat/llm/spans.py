@@ -68,6 +68,14 @@ def split_words(data: np.ndarray, rows: np.ndarray) -> Words:
     return Words(start, end, np.searchsorted(start, rows))
 
 
+def pack(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The bytes of all spans, one after another; spans are sorted and do not overlap."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[start] = 1
+    inside[end] -= 1
+    return data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+
+
 @lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)

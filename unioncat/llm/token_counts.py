@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .spans import byte_rows, slices, split_words
+from .spans import byte_rows, pack, slices, split_words
 
 FREQUENT = 1 << 15
 CACHED = 1 << 19
@@ -60,12 +60,8 @@ def distinct_words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of a batch, as a dictionary array, and each row's range of words."""
     data, rows = byte_rows(column)
     words = split_words(data, rows)
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[words.start] = 1
-    inside[words.end] -= 1
-    text = data[np.cumsum(inside[:-1]).astype(bool)]
     offsets = np.concatenate([[0], np.cumsum(words.end - words.start)])
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(pack(data, words.start, words.end))]
     return pa.Array.from_buffers(pa.large_string(), len(words.start), buffers).dictionary_encode(), words.bounds
 
 
