@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, licenses, mixing, quality, secrets, sentencepiece, substring_dedup, token_counts
+from . import exact_dedup, licenses, mixing, quality, secrets, sentencepiece, substring_dedup, suffix_dedup, token_counts
 from .tables import documents
 
 
@@ -78,3 +78,9 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words that every document loses because an earlier one has the same passage."""
     return substring_dedup.find_repeats(documents(spark, root))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes that every document loses because the same long string stands somewhere else too."""
+    found = suffix_dedup.find_repeated_bytes(documents(spark, root))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("repeats").cast("long").alias("n_spans"), "kept_sha256")
