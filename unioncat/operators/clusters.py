@@ -1,10 +1,10 @@
-"""Connected clusters of records linked by shared identifiers, beyond single-key matching.
+"""Connected clusters, for instance of records linked by shared identifiers beyond single-key matching.
 
-Records and link values form a bipartite graph (record -- value).  Labels
-propagate by alternating two map-side combined ``min`` aggregates: each link
-value takes the smallest label of its records, each record the smallest
-label of its values.  Iteration stops when no label changes, so the result
-is exact; lineage is cut with reliable checkpoints in the shared folder.
+Edges shrink to stars by two alternating steps. In a *large* star, all larger neighbours of a node move to the smallest
+node next to it; in a *small* star, its smaller neighbours do. Every step halves long chains, so the number of rounds grows
+with the logarithm of a chain's length. A node with very many neighbours only takes part in a minimum, which is combined
+before the shuffle, and in a join that adaptive execution can split. Each round ends in a reliable checkpoint in the
+shared folder.
 """
 
 from __future__ import annotations
@@ -15,23 +15,37 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
+
+
+def connected_nodes(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node in ``edges(a, b)``; the root is the smallest node of its component."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        state = stars.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen:
+            break
+        seen, stars = state, _small_star(_large_star(stars)).checkpoint()
+    return nodes.join(stars, nodes["node"] == stars["a"], "left").select("node", F.coalesce("b", "node").alias("root"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(record_id, cluster_id)`` for every record in ``edges(record_id, link)``.
 
     ``cluster_id`` is the smallest record id in the record's component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("record_id", "link").distinct().checkpoint(eager=True)
-    labels = edges.select("record_id").distinct().withColumn("label", F.col("record_id"))
-    while True:
-        link_label = edges.join(labels, "record_id").groupBy("link").agg(F.min("label").alias("ll"))
-        proposed = edges.join(link_label, "link").groupBy("record_id").agg(F.min("ll").alias("nl"))
-        new = (labels.join(proposed, "record_id", "left")
-               .select("record_id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("_moved")))
-        new = new.checkpoint(eager=True)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
+    first = edges.groupBy("link").agg(F.min("record_id").alias("b"))
+    pairs = edges.join(first, "link").select(F.col("record_id").alias("a"), "b")
+    return connected_nodes(pairs).select(F.col("node").alias("record_id"), F.col("root").alias("cluster_id"))
