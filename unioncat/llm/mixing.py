@@ -148,3 +148,14 @@ def words_taken(mixture: DataFrame) -> DataFrame:
     single = mixture.where("size > 0").groupBy(*row).agg(F.sum(F.expr("to_word - from_word")).alias("taken"))
     empty = mixture.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken"))
     return single.unionByName(empty).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def take_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", source: str = "source", **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mixture takes them, with all their columns.
+
+    A document of which the mixture takes a part only is rounded to the nearest number of times.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64(id, text))
+    taken = words_taken(mix_sources(keyed, text, "_row_key", source, **options)).where("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias("_row_key")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+    return keyed.join(times.where("_times > 0"), "_row_key").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row_key", "_times")

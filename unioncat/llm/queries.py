@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, licenses, mixing, quality, secrets, sentencepiece, substring_dedup, suffix_dedup, token_counts
+from . import exact_dedup, licenses, mixing, ngram_join, quality, secrets, sentencepiece, substring_dedup, suffix_dedup, token_counts
 from .tables import documents
 
 
@@ -84,3 +84,8 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Bytes that every document loses because the same long string stands somewhere else too."""
     found = suffix_dedup.find_repeated_bytes(documents(spark, root))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("repeats").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, directly or through others."""
+    return ngram_join.join_similar(documents(spark, root), size=3, threshold=0.9)

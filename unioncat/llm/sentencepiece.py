@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from .spans import byte_rows, mix, row_of, slices
 
 #: Bytes of words whose lattices are held at once, and the longest word.
-CHUNK, LONGEST = 1 << 20, 1 << 16
+CHUNK, LONGEST = 1 << 19, 1 << 16
 
 
 class Pieces:

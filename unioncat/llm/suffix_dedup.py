@@ -34,7 +34,7 @@ LENGTH, SEED = 400, 64
 BATCHES = 4
 
 #: Windows that a task holds before it sends on the distinct ones.
-HELD = 4 << 20
+HELD = 1 << 20
 
 
 def windows(data: np.ndarray, rows: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
