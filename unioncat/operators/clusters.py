@@ -30,8 +30,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_nodes(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node in ``edges(a, b)``; the root is the smallest node of its component."""
     ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    stars = edges.where("a <> b")
     seen = None
     while True:
         state = stars.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
