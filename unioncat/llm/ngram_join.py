@@ -5,7 +5,8 @@ fragment, and two sets overlap by the sum of what their parts overlap.
 
 1. Equal sets are one node from here on, however many documents have it.
 2. There are more fragments than n-grams in which two linked sets can differ, so linked sets have an equal part somewhere.
-   Sets with equal parts form clusters, which are found without listing their pairs.
+   Sets with equal parts form clusters, which are found without listing their pairs. Large sets leave out their smallest
+   parts and need ``SEVERAL`` equal ones (see ``part_rule``).
 3. Clusters are cut into blocks of sets. For each pair of blocks, partial overlaps are counted fragment by fragment and
    summed, and every pair of sets is decided exactly. Out come a spanning forest and link counts, never all pairs.
 4. Connected nodes form a component.
@@ -17,7 +18,9 @@ a component with other ids. Rows that repeat an id are documents of their own; o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,12 @@ from .tables import stored
 CLASS_RATIO = 1.4
 #: Parts without any n-gram that a set may have before they count as parts too.
 EMPTY = 2
+#: Parts in which large sets must agree to come into one cluster.
+SEVERAL = 3
+#: Neighbours in the order of parts to which a set is tied.
+NEAR = 7
+#: Sets that a task remembers to have listed.
+SEEN = 1 << 19
 #: Sets per block, and n-grams of a block pair that are counted at once.
 BLOCK, FRAGMENT = 512, 4096
 
@@ -59,6 +68,31 @@ def ngram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(rows)))
 
 
+@lru_cache(maxsize=None)
+def part_rule(level: int, threshold: float) -> tuple[int, bool]:
+    """Least n-grams of a part that is listed, and whether linked sets agree in ``SEVERAL`` parts, for one size class.
+
+    Differences fall into random fragments, as balls into bins, so the number of parts in which two linked sets agree has a
+    known mean and spread. Small parts are left out, and single agreements ignored, only where linked sets fall short with
+    a chance of about one in ten million. Small sets list every part, and one agreement is enough.
+    """
+    largest = CLASS_RATIO ** (level + 1)
+    differ = 2 * largest * (1 - threshold) / (1 + threshold)
+    fragments = int(differ) + 1 + EMPTY
+    common = threshold * CLASS_RATIO**level / CLASS_RATIO / fragments
+    load = differ / fragments
+    rule, short = (1, False), 0.0
+    for size in range(1, 7):
+        short += math.exp(-common) * common ** (size - 1) / math.factorial(size - 1)
+        listed = 1 - short
+        mean = fragments * math.exp(-load) * listed
+        spread = fragments * (math.exp(-load) - (1 + load) * math.exp(-2 * load)) * listed**2 + mean * short
+        if mean - 5.2 * math.sqrt(spread) < SEVERAL:
+            break
+        rule = (size, True)
+    return rule
+
+
 def part_hashes(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the parts of every set, with each row's range of them.
 
@@ -81,12 +115,16 @@ def part_hashes(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tup
         first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (fragment[1:] != fragment[:-1])])) if len(row) else row
         total = np.add.reduceat(mix(h, 1), first) if len(first) else h
         name = lambda r, f: mix((level[r] << 32 | f).astype(np.uint64), 2)
-        out.append(mix(total + name(row[first], fragment[first])))
-        of.append(row[first])
+        least, several = np.array([part_rule(i, threshold) for i in range(level.max(initial=0) + 1)]).T[:, level]
+        large = np.diff(np.append(first, len(row))) >= least[row[first]]
+        # The last bit says whether the part alone brings sets together.
+        whole = mix(total + name(row[first], fragment[first])) | np.uint64(1)
+        out.append((whole - several[row[first]].astype(np.uint64))[large])
+        of.append(row[first][large])
         bare = fragments - np.bincount(row[first], minlength=len(n))
-        for r in rows[bare[rows] > EMPTY]:
+        for r in rows[(bare[rows] > EMPTY) & (several[rows] == 0)]:
             held = np.setdiff1d(np.arange(fragments[r]), fragment[first][row[first] == r])
-            out.append(mix(name(np.full(len(held), r), held)))
+            out.append(mix(name(np.full(len(held), r), held)) | np.uint64(1))
             of.append(np.full(len(held), r))
     of, out = np.concatenate(of), np.concatenate(out)
     order = np.argsort(of, kind="stable")
@@ -97,12 +135,21 @@ def _sets(rows: DataFrame, size: int, threshold: float) -> DataFrame:
     """``doc_id, row_key, n_shingles, node, parts``; equal sets have the same node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, bounds = ngram_sets(part.column("text"), size)
                 total = np.concatenate([[0], np.cumsum(mix(hashes, 3))]).astype(np.uint64)
                 node = mix(total[bounds[1:]] - total[bounds[:-1]])
                 parts, ranges = part_hashes(hashes, bounds, threshold)
+                # A task lists the parts of equal sets once only, so many copies send no more than few.
+                first = np.zeros(len(node), bool)
+                first[np.unique(node, return_index=True)[1]] = True
+                first &= [n not in seen for n in node.tolist()]
+                seen = seen if len(seen) < SEEN else set()
+                seen.update(node[first].tolist())
+                sizes = np.diff(ranges)
+                parts, ranges = parts[np.repeat(first, sizes)], np.concatenate([[0], np.cumsum(sizes * first)])
                 columns = [pa.array(np.diff(bounds)), pa.array(node.view(np.int64))]
                 columns.append(pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), pa.array(parts.view(np.int64))))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), *columns], ["doc_id", "row_key", "n_shingles", "node", "parts"])
@@ -111,6 +158,54 @@ def _sets(rows: DataFrame, size: int, threshold: float) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, row_key long, n_shingles long, node long, parts array<long>")
 
 
+def _neighbours(parts: DataFrame) -> DataFrame:
+    """Edges ``a, b`` between nodes that agree in enough parts, from rows of ``node, part``.
+
+    Rows are sorted by part over the whole cluster, and ranges may cut a part that very many nodes have. Each task ties a
+    node to the first one with its part and to the ``NEAR`` nodes before it, so that small groups give all their pairs and
+    large ones a few edges a node. The first and last parts of all tasks are tied together afterwards.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(a: np.ndarray, b: np.ndarray, part: np.ndarray, end: bool = False) -> pa.RecordBatch:
+            ties = np.where(part & 1, SEVERAL, 1)
+            ends = pa.array(part) if end else pa.nulls(len(a), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), ends, pa.array(ties)], ["a", "b", "part", "ties"])
+
+        held_part, held_node, root = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            old = len(held_part)
+            part, node = (np.concatenate([h, batch.column(c).to_numpy()]) for h, c in ((held_part, "part"), (held_node, "node")))
+            if root is None:
+                root = node[0]
+                yield send(node[:1], node[:1], part[:1], True)
+            start = np.zeros(len(part), np.int64)
+            start[1:] = np.where(part[1:] != part[:-1], np.arange(1, len(part)), 0)
+            start = np.maximum.accumulate(start)
+            first = np.where((start == 0) & (old > 0) & (part == part[max(old - 1, 0)]), root, node[start])
+            far = np.arange(len(part)) - start > NEAR
+            far |= (start == 0) & (first != node[0])
+            far[:old] = False
+            yield send(node[far], first[far], part[far])
+            for back in range(1, min(NEAR, len(part) - 1) + 1):
+                same = np.flatnonzero(part[back:] == part[:-back]) + back
+                same = same[same >= old]
+                yield send(node[same], node[same - back], part[same])
+            held_part, held_node, root = part[-NEAR:], node[-NEAR:], first[-1]
+        if root is not None:
+            yield send(np.array([root]), np.array([root]), held_part[-1:], True)
+
+    ordered = parts.repartitionByRange("part", "node").sortWithinPartitions("part", "node")
+    ties = ordered.select("part", "node").mapInArrow(run, "a long, b long, part long, ties long")
+    found = ties.groupBy("a", "b", "part").agg(F.sum("ties").alias("ties")).where(f"part IS NOT NULL OR ties >= {SEVERAL}")
+    found = stored(found, "ngram-neighbours")
+    ends = found.where("part IS NOT NULL").select("part", "a")
+    tied = ends.join(ends.groupBy("part").agg(F.min("a").alias("b")), "part").where("a <> b").select("a", "b")
+    return found.where("part IS NULL AND a <> b").select("a", "b").unionByName(tied)
+
+
 def linked_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which sets of two blocks are linked, from overlaps counted in one fragment after the other."""
     n = np.array([len(s) for s in sets])
@@ -166,9 +261,7 @@ def _components(rows: DataFrame, size: int, threshold: float) -> tuple[DataFrame
         ),
         "ngram-nodes",
     )
-    parts = filled.join(nodes.select("node", "row_key"), ["node", "row_key"], "left_semi").select("node", F.explode("parts").alias("part"))
-    equal = parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("part", "a")
-    near = parts.join(equal, "part").where("node <> a").select(F.col("node").alias("a"), F.col("a").alias("b")).distinct()
+    near = _neighbours(filled.select("node", F.explode("parts").alias("part")))
     members = stored(connected_nodes(near).withColumnRenamed("root", "cluster").join(nodes, "node"), "ngram-clusters")
     texts = rows.select("row_key", "text").join(_block_pairs(members, threshold), "row_key")
     links = stored(_links(texts, size, threshold), "ngram-links")
