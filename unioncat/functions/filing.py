@@ -26,6 +26,9 @@ SPELLED = {"Æ": "AE", "æ": "AE", "Œ": "OE", "œ": "OE", "Þ": "TH", "þ": "TH
 SINGLE = {"Ð": "D", "ð": "D", "Đ": "D", "đ": "D", "Ø": "O", "ø": "O", "Ħ": "H", "ħ": "H", "ı": "I",
           "ĸ": "K", "Ł": "L", "ł": "L", "Ŋ": "N", "ŋ": "N", "Ŧ": "T", "ŧ": "T"}
 
+# The same with an accent.
+SPELLED |= {"Ǽ": "AE", "ǽ": "AE", "Ǣ": "AE", "ǣ": "AE"}
+
 # Latin blocks scanned for letters that decompose to a plain letter plus marks.
 _LATIN_RANGES = [(0x00C0, 0x024F), (0x1E00, 0x1EFF)]
 
@@ -38,6 +41,7 @@ def _accent_fold() -> dict[str, str]:
             if ch in CZECH_OWN or ch in SPELLED or ch in SINGLE:
                 continue
             base = unicodedata.normalize("NFD", ch)[0]
+            base = SINGLE.get(base, base)
             if base != ch and "a" <= base.lower() <= "z" and base.isascii():
                 table[ch] = base.upper()
     return table

@@ -132,7 +132,7 @@ def _wrap_int(x: Column) -> Column:
 def part_number(c: Column) -> Column:
     """Part number under compat rules: an int literal, else a left-to-right numeral sum."""
     s = F.coalesce(c, F.lit(""))
-    as_int = F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    as_int = F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
     prefix = F.regexp_extract(F.upper(s), r"^[MDCLXVI\[\]()]*", 0)
     tokens = F.regexp_extract_all(prefix, F.lit("(" + _ROMAN_TOKENS + ")"), 1)
     return F.coalesce(as_int, _wrap_int(_roman_sum(tokens, ROMAN_COMPAT)))
