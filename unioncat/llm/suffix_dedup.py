@@ -1,7 +1,8 @@
 """Byte strings of ``LENGTH`` bytes or more that occur twice anywhere, found with a family of sparse suffix arrays.
 
 1. Of all ``SEED``-byte strings inside a window of ``LENGTH`` bytes, the one with the smallest hash is its anchor. The
-   index holds only the suffixes that start at an anchor, about one in 170, in the order of the hash of their beginning.
+   index holds only suffixes at a few fixed distances before an anchor, about one in 50, in the order of the hash of
+   their beginning: the bytes that all windows with an anchor in the same part have in common.
 2. Documents come in batches. Every batch gets an array of its own and is merge-scanned with the levels that are there.
    Two levels made from equally many batches merge into one of twice the size, so an entry is rewritten only as often
    as the number of batches can be halved.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,9 @@ from .tables import stored
 
 LENGTH, SEED = 400, 64
 
+#: Parts of a window in which its anchor may lie. With more parts, keys cover more of the window, and there are more keys.
+PARTS = 4
+
 #: Documents are indexed in this many batches, a power of two.
 BATCHES = 4
 
@@ -37,18 +42,43 @@ BATCHES = 4
 HELD = 1 << 20
 
 
-def windows(data: np.ndarray, rows: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every window its start, the place and hash of its anchor, each row's range, and running hashes of the bytes."""
+class Windows(NamedTuple):
+    """Starts of all windows of a batch with each row's range of windows, and runs of windows that share a key."""
+
+    start: np.ndarray
+    ranges: np.ndarray
+    runs: np.ndarray
+    keys: np.ndarray
+    running: np.ndarray
+
+    def near(self, anchors: pa.ListArray) -> np.ndarray:
+        """Whether the key of each window is in the list of its row."""
+        row = np.searchsorted(self.ranges, self.runs, "right") - 1
+        return np.repeat(in_lists(self.keys, row, anchors), np.diff(np.append(self.runs, len(self.start))))
+
+
+def windows(data: np.ndarray, rows: np.ndarray, length: int, seed: int) -> Windows:
+    """All windows, in runs with the same anchor in the same one of ``PARTS`` parts of the window.
+
+    The key of a run is the hash of the bytes that all windows with an anchor in that part hold. It depends on what is
+    inside a window alone, so equal windows have equal keys.
+    """
     running = prefix_hashes(BYTE_VALUES[data])
     start, ranges = window_starts(rows, length)
     if not len(start):
-        return start, start, np.zeros(0, np.uint64), ranges, running
+        return Windows(start, ranges, start, np.zeros(0, np.uint64), running)
     at = np.arange(len(data) - seed + 1)
-    hashes = span_hashes(running, at, at + seed)
-    # The upper half decides, and of equal ones the first place.
-    order = (hashes >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
+    # The upper half of the hash decides, and of equal ones the first place.
+    order = (span_hashes(running, at, at + seed) >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
     place = (sliding_min(order, length - seed + 1)[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return start, place, hashes[place], ranges, running
+    step = -(-(length - seed + 1) // PARTS)
+    part = (place - start) // step
+    new = np.ones(len(start), bool)
+    new[1:] = (place[1:] != place[:-1]) | (part[1:] != part[:-1])
+    runs = np.flatnonzero(new)
+    place, part = place[runs], part[runs]
+    end = place + length - np.minimum((part + 1) * step - 1, length - seed)
+    return Windows(start, ranges, runs, span_hashes(running, place - part * step, end), running)
 
 
 def _sketches(rows: DataFrame, length: int, seed: int) -> DataFrame:
@@ -58,14 +88,12 @@ def _sketches(rows: DataFrame, length: int, seed: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, rows = byte_rows(part.column("text"))
-                _, place, anchors, ranges, _ = windows(data, rows, length, seed)
-                new = np.ones(len(place), bool)
-                new[1:] = place[1:] != place[:-1]
-                counts = np.concatenate([[0], np.cumsum(new)])[ranges]
+                found = windows(data, rows, length, seed)
+                counts = np.searchsorted(found.runs, found.ranges)
                 text = data.tobytes()
                 whole = [hashlib.sha256(text[a:b]).hexdigest() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True)]
                 columns = [part.column("doc_id"), part.column("text_key"), pa.array(np.diff(rows)), pa.array(whole)]
-                yield pa.RecordBatch.from_arrays([*columns, lists(anchors[new].view(np.int64), counts)], ["doc_id", "text_key", "n_bytes", "kept_sha256", "anchors"])
+                yield pa.RecordBatch.from_arrays([*columns, lists(found.keys.view(np.int64), counts)], ["doc_id", "text_key", "n_bytes", "kept_sha256", "anchors"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, text_key long, n_bytes long, kept_sha256 string, anchors array<long>")
@@ -94,7 +122,8 @@ def _counted(candidates: DataFrame, length: int, seed: int) -> DataFrame:
 
     def send(held: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
         values, first, times = np.unique(np.concatenate(held), return_index=True, return_counts=True)
-        columns = [values.view(np.int64), np.concatenate(keys)[first], np.minimum(times, 2)]
+        # Only a window that occurs once goes back to its text.
+        columns = [values.view(np.int64), np.where(times > 1, 0, np.concatenate(keys)[first]), np.minimum(times, 2)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "text_key", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +131,11 @@ def _counted(candidates: DataFrame, length: int, seed: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, rows = byte_rows(part.column("text"))
-                start, _, anchors, ranges, running = windows(data, rows, length, seed)
-                row = row_of(ranges)
-                near = in_lists(anchors, row, part.column("anchors"))
-                held.append(span_hashes(running, start[near], start[near] + length))
-                keys.append(part.column("text_key").to_numpy()[row[near]])
+                found = windows(data, rows, length, seed)
+                near = found.near(part.column("anchors"))
+                start = found.start[near]
+                held.append(span_hashes(found.running, start, start + length))
+                keys.append(part.column("text_key").to_numpy()[row_of(found.ranges)[near]])
                 if sum(map(len, held)) > HELD:
                     yield send(held, keys)
                     held, keys = held[:1], keys[:1]
@@ -122,13 +151,13 @@ def _cut(candidates: DataFrame, length: int, seed: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, rows = byte_rows(part.column("text"))
-                start, _, anchors, ranges, running = windows(data, rows, length, seed)
-                row = row_of(ranges)
-                near = in_lists(anchors, row, part.column("anchors"))
-                near[near] = ~in_lists(span_hashes(running, start[near], start[near] + length), row[near], part.column("single"))
+                found = windows(data, rows, length, seed)
+                near = found.near(part.column("anchors"))
+                start, row = found.start[near], row_of(found.ranges)[near]
+                start = start[~in_lists(span_hashes(found.running, start, start + length), row, part.column("single"))]
                 edges = np.zeros(len(data) + 1, np.int64)
-                edges[start[near]] += 1
-                edges[start[near] + length] -= 1
+                edges[start] += 1
+                edges[start + length] -= 1
                 removed = np.cumsum(edges)[:-1] > 0
                 # A run ends with its row, even where the next row begins with another one.
                 change = np.flatnonzero(np.diff(np.concatenate([[False], removed, [False]])))
