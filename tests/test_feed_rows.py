@@ -42,7 +42,7 @@ def pages(spark):
     # All pages are made up for the test.
     w1, w2, w3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
     p1 = page(rec("oai:x:1", "2024-01-01T10:00:00Z", marc("Tichá řeka")),
-              rec("oai:x:2", "2024-01-01T11:00:00Z", escaped(marc("Escaped &amp; kept", isbn="80-7112-003-0"))),
+              rec("oai:x:2", "2024-01-01T11:00:00Z", escaped(marc("Escaped &amp; kept", isbn="80-204-0517-8"))),
               rec("oai:x:3", "2024-01-01T12:00:00Z", marc("Default ns", prefix="")), token="t1")
     p2 = page(rec("oai:x:1", "2024-01-01T13:00:00Z", deleted=True),
               rec("oai:x:4", "2024-01-01T09:00:00Z", escaped("<marc:record><broken")))

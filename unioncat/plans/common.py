@@ -13,7 +13,7 @@ from ..sources.tables import Exchange, read_exchange, read_table
 CATALOG_INPUTS = ["title", "catalog_year"]
 
 
-def pages(spark: SparkSession, root: str) -> DataFrame:
+def pages(spark: SparkSession, root: str, name: str = "feed_pages") -> DataFrame:
     """Feed pages, spread over the session's cores when the files give fewer splits.
 
     Parsing is CPU-bound per page; a table stored as a few large row groups
@@ -21,7 +21,7 @@ def pages(spark: SparkSession, root: str) -> DataFrame:
     into enough partitions is read as it is, with no shuffle.
     """
     configure(spark)
-    p = read_table(spark, root, "feed_pages")
+    p = read_table(spark, root, name)
     want = spark.sparkContext.defaultParallelism * 2
     return p.repartition(want) if p.rdd.getNumPartitions() < want else p
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import exchange
-from . import common
+from ..operators import exchange, holdings
+from . import common, versions
 
 
 def offer_lines(spark: SparkSession, root: str, offer_ids=None, keys=None) -> DataFrame:
@@ -38,3 +39,26 @@ def offer_demand_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def library_activity(spark: SparkSession, root: str) -> DataFrame:
     return exchange.library_activity(common.exchange(spark, root))
+
+
+def allocate_offers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Give open offer lines to libraries that want them, and write the lines with their receivers as a new version."""
+    ex = common.exchange(spark, root)
+    work = out or versions.default_root(spark, "allocation")
+    chosen = versions.VersionedTable(f"{work}/allocations")
+    chosen.write(exchange.allocate_offers(ex))
+    chosen = chosen.read_latest(spark)
+    new = chosen.select("item_id", F.col("receiver_id").alias("_receiver"))
+    given = F.col("_receiver").isNotNull()
+    lines = ex.offer_items.join(new, "item_id", "left").select(
+        *[c for c in ex.offer_items.columns if c not in ("receiver_id", "received_at")],
+        F.coalesce("receiver_id", "_receiver").alias("receiver_id"),
+        F.when(given, F.current_timestamp()).otherwise(F.col("received_at")).alias("received_at"))
+    versions.VersionedTable(f"{work}/offer_items").write(lines.select(*ex.offer_items.columns))
+    return chosen
+
+
+def last_copy_check(spark: SparkSession, root: str) -> DataFrame:
+    """For each open offer line, how many copies other libraries hold."""
+    classified = holdings.classify_shelfmarks(common.table(spark, root, "holdings"), common.table(spark, root, "prefixes"))
+    return exchange.last_copy_check(common.exchange(spark, root), common.live_records(spark, root), classified)

@@ -184,3 +184,19 @@ def identifier_clusters(spark: SparkSession, root: str) -> DataFrame:
 def extract_paths(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import paths
     return paths.page_paths(common.pages(spark, root))
+
+
+def _all_pages(spark: SparkSession, root: str) -> DataFrame:
+    return common.pages(spark, root).unionByName(common.pages(spark, root, "incoming_pages"))
+
+
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of stored and newly arrived harvests that must be requested again."""
+    from ..operators import followup
+    return followup.pages_to_refetch(_all_pages(spark, root))
+
+
+def open_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Records that arrived unreadable, and whether a later delivery settled the matter."""
+    from ..operators import followup
+    return followup.open_rejects(_all_pages(spark, root))

@@ -53,11 +53,17 @@ class VersionedTable:
         if version is None:
             last = self.latest(spark)
             version = 1 if last is None else last + 1
-        target = self.path(version)
-        df.write.mode("overwrite").parquet(target + "/data")
-        self._put(spark, target + "/_COMMITTED", json.dumps(meta or {}))
+        self.stage(df, version)
+        self.commit(spark, version, meta)
         return version
 
+    def stage(self, df: DataFrame, version: int) -> None:
+        """Write the rows of ``version`` without making it visible; ``read`` can already open it by number."""
+        df.write.mode("overwrite").parquet(self.path(version) + "/data")
+
+    def commit(self, spark: SparkSession, version: int, meta: dict | None = None) -> None:
+        self._put(spark, self.path(version) + "/_COMMITTED", json.dumps(meta or {}))
+
     def _put(self, spark: SparkSession, path: str, text: str) -> None:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()

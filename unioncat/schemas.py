@@ -33,7 +33,7 @@ PREFIXES = _schema(("prefix", S))
 TRANSLATIONS = _schema(("locale", S), ("key", S), ("label", S))
 
 TABLES = {
-    "feed_pages": FEED_PAGES, "feeds": FEEDS, "holdings": HOLDINGS, "title_lists": TITLE_LISTS,
+    "feed_pages": FEED_PAGES, "incoming_pages": FEED_PAGES, "feeds": FEEDS, "holdings": HOLDINGS, "title_lists": TITLE_LISTS,
     "offers": OFFERS, "offer_items": OFFER_ITEMS, "demands": DEMANDS, "votes": VOTES,
     "libraries": LIBRARIES, "roles": ROLES, "prefixes": PREFIXES, "translations": TRANSLATIONS,
 }
@@ -53,7 +53,7 @@ OAI_PAGE = (
     "error:struct<_code:string,_VALUE:string>,"
     "ListRecords:struct<"
     "record:array<struct<"
-    "header:struct<_status:string,identifier:string,datestamp:string>,"
+    "header:struct<_status:string,identifier:string,datestamp:string,setSpec:array<string>>,"
     "metadata:struct<record:" + MARC_FIELDS + ",_VALUE:string>>>,"
     "resumptionToken:struct<_VALUE:string,_completeListSize:string,_cursor:string>>,"
     "_corrupt_record:string>"

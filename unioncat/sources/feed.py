@@ -83,7 +83,7 @@ def marc_of(metadata: Column, escaped: bool = True) -> Column:
 
 
 def deliveries(pages: DataFrame, escaped: bool = True) -> DataFrame:
-    """One row per record element of every well-formed page.
+    """One row per record element of every well-formed page without an error element.
 
     Columns: source, path, window_start, page_no, page_hash, pos, record_id,
     datestamp, deleted, marc (parsed record or null), parse_ok (a live
@@ -93,7 +93,9 @@ def deliveries(pages: DataFrame, escaped: bool = True) -> DataFrame:
     parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
     # The outer form keeps the optimizer from inferring a non-empty filter on
     # the array, which would inline (and repeat) the page parse.
-    exploded = (parsed.select(*PAGE_KEY, F.posexplode_outer(F.col("p.ListRecords.record")).alias("pos", "r"))
+    records = F.when(F.col("p.error").isNull(), F.col("p.ListRecords.record"))
+    exploded = (parsed.select(*PAGE_KEY, records.alias("recs"))
+                .select(*PAGE_KEY, F.posexplode_outer("recs").alias("pos", "r"))
                 .where(F.col("r").isNotNull()))
     header = F.col("r.header")
     deleted = F.coalesce(header["_status"] == "deleted", F.lit(False))
@@ -175,7 +177,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
     p = F.col("p")
     malformed, error = page_status(p)
-    recs = F.coalesce(p["ListRecords"]["record"], F.array())
+    recs = F.coalesce(F.when(error.isNull(), p["ListRecords"]["record"]), F.array())
     is_del = lambda r: F.coalesce(r["header"]["_status"] == "deleted", F.lit(False))
     live = F.filter(recs, lambda r: ~is_del(r))
     unparsable = F.filter(live, lambda r: r["metadata"]["record"].isNull() & (

@@ -15,11 +15,19 @@ CHANGE_SCHEMA = "record_id string, deleted boolean, match_key string, old_match_
 
 def refresh_batch(changes: DataFrame, batch_id: int, cat: VersionedTable, store_table: VersionedTable,
                   holdings: DataFrame, ex: Exchange) -> None:
-    """Recompute the groups this batch's records left or joined; idempotent per batch id."""
+    """Recompute the groups this batch's records left or joined; idempotent per batch id.
+
+    Change rows appear before their store version is committed, so the store
+    is read at the version of the newest change if that is ahead.
+    """
     spark = changes.sparkSession
     if committed(cat, spark, batch_id):
         return
-    current = store_table.read_latest(spark)
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    versions = [v for v in (store_table.latest(spark), None if newest is None else newest + 1) if v is not None]
+    if not versions:
+        return
+    current = store_table.read(spark, max(versions))
     last = cat.latest(spark)
     if last is None:
         new = catalog.rebuild_catalog(current.where(~F.col("deleted")), holdings, ex)
