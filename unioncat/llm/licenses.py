@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .tables import stored
-
 #: Licence named by consecutive words.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
@@ -94,18 +92,13 @@ def find_licences(docs: DataFrame, text: str = "text", id: str = "doc_id", templ
         F.col(id).alias("doc_id"),
         words(F.col(text)).alias("words"),
     )
-    # The first element stands for the document itself, so that one without any hit is kept as well.
-    runs = worded.select(
-        "row_key", "doc_id", F.size("words").alias("n_words"), *(v.alias(k) for k, v in named.items()),
-        F.posexplode(F.concat(F.array(F.lit(None).cast("bigint")), grams(F.col("words")))).alias("place", "gram"),
-    )
-    known = F.broadcast(template_grams(docs.sparkSession, templates))
-    hits = stored(
-        runs.join(known, "gram", "left").where("place = 0 OR licence IS NOT NULL").drop("gram"), "licence-hits"
-    )
-    return (
-        hits.where("place = 0").join(_verified(hits.where("place > 0")), "row_key", "left")
-        .select("doc_id", "n_words", *named, F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    facts = worded.select("row_key", "doc_id", F.size("words").alias("n_words"), *(v.alias(k) for k, v in named.items()))
+    # Only key and hash go with every run: whatever stands beside an explode is computed or copied for each of its rows.
+    # The outer form keeps the optimizer from filtering by the size of the list, which would split the text again for each run.
+    runs = worded.select("row_key", grams(F.col("words")).alias("runs")).select("row_key", F.posexplode_outer("runs").alias("place", "gram"))
+    hits = runs.join(F.broadcast(template_grams(docs.sparkSession, templates)), "gram").drop("gram")
+    return facts.join(_verified(hits), "row_key", "left").select(
+        "doc_id", "n_words", *named, F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
     )
 
 
@@ -113,7 +106,7 @@ SPANS = "array<struct<licence:string,first_word:int,last_word:int,score:double>>
 
 
 def _verified(hits: DataFrame) -> DataFrame:
-    votes = hits.groupBy("row_key", "licence", "template_grams", (F.col("place") - 1 - F.col("template_place")).alias("diagonal")).agg(
+    votes = hits.groupBy("row_key", "licence", "template_grams", (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
         F.count_distinct("place").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
     )
     along = Window.partitionBy("row_key", "licence").orderBy("diagonal")
@@ -133,8 +126,8 @@ def _verified(hits: DataFrame) -> DataFrame:
             F.collect_list(
                 F.struct(
                     "licence",
-                    (F.col("first") - 1).alias("first_word"),
-                    (F.col("last") + GRAM - 2).alias("last_word"),
+                    F.col("first").alias("first_word"),
+                    (F.col("last") + GRAM - 1).alias("last_word"),
                     "score",
                 )
             ).alias("spans")
