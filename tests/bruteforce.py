@@ -151,7 +151,7 @@ def deliveries(root):
                 f = fields(marc)
             stamp = dt.datetime.strptime(ds, "%Y-%m-%dT%H:%M:%SZ")
             out.append(dict(source=row["source"], path=row["path"], window_start=row["window_start"],
-                            page_no=row["page_no"], pos=pos, record_id=rid, datestamp=stamp, deleted=deleted, f=f))
+                            page_no=row["page_no"], xml=row["xml"], pos=pos, record_id=rid, datestamp=stamp, deleted=deleted, f=f))
     return out
 
 
