@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog, holdings, search, text
 from ..operators import exchange as exchange_ops
 from ..operators import store as store_mod
-from . import common
+from . import common, state, versions
 
 
 def merge_records(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +23,22 @@ def shared_titles_report(spark: SparkSession, root: str) -> DataFrame:
             .select("match_key", "key_type", "title", "n_records", "n_sources", "n_copies", "is_national"))
 
 
-def rebuild_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return common.catalogue(spark, root)
+def save_catalog(spark: SparkSession, root: str, st: state.State, before=None) -> DataFrame:
+    """Build store and catalogue from all pages (or those before a window) and save both with the feeds' positions."""
+    pages = common.pages(spark, root)
+    if before is not None:
+        pages = pages.where(F.col("window_start") < F.lit(before).cast("timestamp"))
+    version = st.store.write(store_mod.current_versions(store_mod.keyed_deliveries(pages), common.CATALOG_INPUTS)
+                             .withColumn("old_match_key", F.lit(None).cast("string")))
+    index = state.index_store(st, version, None, common.table(spark, root, "holdings"), common.exchange(spark, root))
+    reached = st.store.read(spark, version).select("source", "window_start", F.col("datestamp").alias("high_water"))
+    st.finish(state.positions(st, reached, reset=True), store=version, catalog=index)
+    return st.catalog.read(spark, index)
+
+
+def rebuild_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole catalogue built anew; it replaces the one saved under ``out`` in one step."""
+    return save_catalog(spark, root, state.State(spark, out or versions.default_root(spark, "catalog")))
 
 
 def attach_offers(spark: SparkSession, root: str) -> DataFrame:
@@ -40,56 +54,52 @@ def attach_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_catalog(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
-    """Incremental index run over the pages at or after ``cut``.
-
-    The state a previous run left -- record store and catalogue built from
-    the pages before ``cut``, with ``cut`` as the high-water mark -- is
-    written first.  The run then reads the mark, keys only the pages at or
-    after it, upserts them into the store, refreshes only the dirty groups,
-    writes store and catalogue as new versions and, last, commits the new
-    mark with the catalogue.
+    """Bring the catalogue saved under ``out`` up to date with the pages harvested since.
+
+    Only pages from the saved position on are read, and only titles that
+    their records left or joined are merged again.  Without a saved catalogue
+    one is first built from the pages before ``cut``.
     """
-    from . import versions
-    cut = common.default_cut(spark, root) if cut is None else cut
-    p = common.pages(spark, root)
-    hold, ex = common.table(spark, root, "holdings"), common.exchange(spark, root)
-    work = out or versions.default_root(spark, "catalog")
-    stores, cats = versions.VersionedTable(work + "/store"), versions.VersionedTable(work + "/catalog")
-
-    ws = F.col("window_start")
-    before = store_mod.current_versions(store_mod.keyed_deliveries(p.where(ws < F.lit(cut).cast("timestamp"))),
-                                        common.CATALOG_INPUTS)
-    stores.write(before)
-    cats.write(catalog.rebuild_catalog(store_mod.live(stores.read_latest(spark)), hold, ex),
-               meta={"high_water": str(cut)})
-
-    mark = F.lit(cats.meta(spark)["high_water"]).cast("timestamp")
-    batch = store_mod.keyed_deliveries(p.where(ws >= mark))
-    stores.write(store_mod.upsert_records(stores.read_latest(spark), batch))
-    current = stores.read_latest(spark)
-    fresh = catalog.refresh_catalog(cats.read_latest(spark), current, hold, ex, current.where(ws >= mark))
-    new_mark = current.agg(F.max("window_start")).first()[0]
-    cats.write(fresh, meta={"high_water": str(new_mark)})
-    return cats.read_latest(spark).drop("offers", "demands")
+    st = state.State(spark, out or versions.default_root(spark, "catalog"))
+    if "catalog" not in st.saved:
+        save_catalog(spark, root, st, common.default_cut(spark, root) if cut is None else cut)
+    pages, mark = common.table(spark, root, "feed_pages"), st.saved["last_window"]
+    since = F.lit(True) if mark is None else F.col("window_start") >= F.lit(mark).cast("timestamp")
+    version = state.store_pages(st, common.spread(pages.where(since)), common.CATALOG_INPUTS)
+    current = st.store.read(spark, version)
+    index = state.index_store(st, version, current.where(since), common.table(spark, root, "holdings"),
+                              common.exchange(spark, root))
+    reached = current.where(since).select("source", "window_start", F.col("datestamp").alias("high_water"))
+    st.finish(state.positions(st, reached), store=version, catalog=index)
+    return st.catalog.read(spark, index).drop("offers", "demands")
 
 
 def _catalogue(spark, root):
     return common.catalogue(spark, root)
 
 
-def reload_offers(spark: SparkSession, root: str) -> DataFrame:
-    cat = catalog.reload_annotations(_catalogue(spark, root), "offers", catalog.attach_offers(common.exchange(spark, root)))
+def _reload(spark: SparkSession, root: str, kind: str, fresh: DataFrame, out: str | None) -> DataFrame:
+    """The catalogue saved under ``out`` (built first if there is none) with one kind of annotation attached anew."""
+    st = state.State(spark, out or versions.default_root(spark, "catalog"))
+    if "catalog" not in st.saved:
+        save_catalog(spark, root, st)
+    index = st.catalog.write(catalog.reload_annotations(st.read("catalog"), kind, fresh))
+    st.finish(st.positions.read_latest(spark), catalog=index)
+    return st.read("catalog")
+
+
+def reload_offers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    cat = _reload(spark, root, "offers", catalog.attach_offers(common.exchange(spark, root)), out)
     return cat.where(F.size("offer_ids") > 0).select("match_key", "n_records", "offer_ids", "offers")
 
 
-def reload_demands(spark: SparkSession, root: str) -> DataFrame:
-    cat = catalog.reload_annotations(_catalogue(spark, root), "demands",
-                                     catalog.attach_demands(common.exchange(spark, root)))
+def reload_demands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    cat = _reload(spark, root, "demands", catalog.attach_demands(common.exchange(spark, root)), out)
     return cat.where(F.size("demands") > 0).select("match_key", "n_records", "demand_libraries", "demands")
 
 
-def reload_votes(spark: SparkSession, root: str) -> DataFrame:
-    cat = catalog.reload_annotations(_catalogue(spark, root), "votes", catalog.attach_votes(common.exchange(spark, root)))
+def reload_votes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    cat = _reload(spark, root, "votes", catalog.attach_votes(common.exchange(spark, root)), out)
     return (cat.where((F.size("wanted_by") > 0) | (F.size("declined_by") > 0))
             .select("match_key", "n_records", "wanted_by", "declined_by"))
 

@@ -21,8 +21,12 @@ def pages(spark: SparkSession, root: str, name: str = "feed_pages") -> DataFrame
     into enough partitions is read as it is, with no shuffle.
     """
     configure(spark)
-    p = read_table(spark, root, name)
-    want = spark.sparkContext.defaultParallelism * 2
+    return spread(read_table(spark, root, name))
+
+
+def spread(p: DataFrame) -> DataFrame:
+    """``p`` in at least two partitions per core."""
+    want = p.sparkSession.sparkContext.defaultParallelism * 2
     return p.repartition(want) if p.rdd.getNumPartitions() < want else p
 
 

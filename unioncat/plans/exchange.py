@@ -25,8 +25,16 @@ def library_profiles(spark: SparkSession, root: str, role: str | None = None) ->
     return exchange.library_profiles(common.table(spark, root, "libraries"), common.table(spark, root, "roles"), role)
 
 
-def validate_exchange_tables(spark: SparkSession, root: str) -> DataFrame:
-    return exchange.validate_exchange_tables(common.exchange(spark, root))
+def validate_exchange_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows that break references between the exchange tables, written to a quarantine table."""
+    table = versions.VersionedTable(out or versions.default_root(spark, "exchange-quarantine"))
+    return table.save(exchange.validate_exchange_tables(common.exchange(spark, root)))
+
+
+def update_libraries(spark: SparkSession, root: str, edits: DataFrame, as_of, out: str | None = None) -> DataFrame:
+    """Write the libraries as a batch of contact edits leaves them, and return the written rows."""
+    table = versions.VersionedTable(out or versions.default_root(spark, "libraries"))
+    return table.save(exchange.update_libraries(common.table(spark, root, "libraries"), edits, as_of))
 
 
 def offer_protocol(spark: SparkSession, root: str) -> DataFrame:

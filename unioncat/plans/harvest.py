@@ -7,16 +7,57 @@ from pyspark.sql import functions as F
 
 from ..operators import matching, store
 from ..sources import feed
-from . import common
-
-
-def harvest_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every identifier with its current version, key, national flag and MARC XML."""
-    return store.harvest_records(common.pages(spark, root))
-
-
-def full_harvest(spark: SparkSession, root: str) -> DataFrame:
-    return store.full_harvest(common.pages(spark, root))
+from . import common, state, versions
+
+
+def harvest_records(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
+    """Every identifier with its current version, key, national flag and MARC XML.
+
+    The pages compete with the store saved under ``out``, if there is one.
+    The run leaves there the new store, the page archive, the quarantine, one
+    row of facts per page, demand notices and, last, each feed's position.
+    """
+    pages = common.pages(spark, root)
+    st = state.State(spark, out or versions.default_root(spark, "harvest"))
+    facts = state.check_pages(st, pages, common.table(spark, root, "feeds"), on_reject)
+    version = state.store_pages(st, pages, [*common.CATALOG_INPUTS, "xml"])
+    records = st.store.read(spark, version)
+    arrived = store.live(records).join(facts.select(*state.PAGE), state.PAGE, "left_semi")
+    state.notify(st, arrived, common.exchange(spark, root))
+    st.finish(state.positions(st, facts), store=version)
+    return records.select(*store.STORE_COLUMNS, "xml")
+
+
+def full_harvest(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
+    """The store built afresh from live deliveries; it replaces the saved one and resets the feeds' positions."""
+    pages = common.pages(spark, root)
+    st = state.State(spark, out or versions.default_root(spark, "harvest"))
+    facts = state.check_pages(st, pages, common.table(spark, root, "feeds"), on_reject)
+    version = state.store_pages(st, pages, [*common.CATALOG_INPUTS, "xml"], full=True)
+    st.finish(state.positions(st, facts, reset=True), store=version)
+    return st.store.read(spark, version).select("record_id", "source", "datestamp", "match_key", "key_type",
+                                                "is_national", "xml")
+
+
+def nightly_update(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
+    """Take newly arrived pages into the saved store and catalogue; one row per feed says what they changed.
+
+    Where ``out`` holds no saved state yet, it is first built from the pages
+    harvested so far.
+    """
+    from . import catalog
+    st = state.State(spark, out or versions.default_root(spark, "nightly"))
+    if "catalog" not in st.saved:
+        catalog.save_catalog(spark, root, st)
+    ex = common.exchange(spark, root)
+    pages = common.pages(spark, root, "incoming_pages")
+    facts = state.check_pages(st, pages, common.table(spark, root, "feeds"), on_reject)
+    version = state.store_pages(st, pages, common.CATALOG_INPUTS)
+    changed = st.store.read(spark, version).join(facts.select(*state.PAGE), state.PAGE, "left_semi")
+    due = state.notify(st, store.live(changed), ex)
+    index = state.index_store(st, version, changed, common.table(spark, root, "holdings"), ex)
+    st.finish(state.positions(st, facts), store=version, catalog=index)
+    return state.update_report(facts, changed, due)
 
 
 def split_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +84,12 @@ def parse_records(spark: SparkSession, root: str, escaped: bool = True) -> DataF
     )
 
 
-def route_changes(spark: SparkSession, root: str, full: bool = False) -> DataFrame:
-    """Route of every delivery: upsert, delete, skip or reject (with a reason)."""
+def route_changes(spark: SparkSession, root: str, full: bool = False, out: str | None = None,
+                  on_reject: str = "set_aside") -> DataFrame:
+    """Route of every delivery: upsert, delete, skip or reject (with a reason).
+
+    Rejects go to the quarantine table under ``out``, or end the run with ``on_reject='fail'``.
+    """
     j = feed.split_rows(common.pages(spark, root))
     route = (F.when(F.col("error_code").isNotNull(), F.lit("reject"))
              .when(~F.coalesce(F.col("parse_ok"), F.lit(False)), F.lit("reject"))
@@ -52,7 +97,16 @@ def route_changes(spark: SparkSession, root: str, full: bool = False) -> DataFra
              .otherwise(F.lit("upsert")))
     reason = (F.when(F.col("error_code").isNotNull(), F.col("error_code"))
               .when(~F.coalesce(F.col("parse_ok"), F.lit(False)), F.lit("unparsable record")))
-    return j.select("path", "page_no", "pos", "record_id", "datestamp", route.alias("route"), reason.alias("reason"))
+    work = out or versions.default_root(spark, "routes")
+    routed = versions.VersionedTable(f"{work}/routes").save(j.select(
+        "path", "page_no", "pos", "record_id", "datestamp", route.alias("route"), reason.alias("reason")))
+    rejects = routed.where("route = 'reject'")
+    if on_reject == "fail":
+        bad = rejects.first()
+        if bad is not None:
+            raise ValueError(f"{bad['reason']} in page {bad['page_no']} of {bad['path']}")
+    versions.VersionedTable(f"{work}/quarantine").write(rejects)
+    return routed
 
 
 def extract_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -75,20 +129,25 @@ def audit_identifiers(spark: SparkSession, root: str, strict: bool = False) -> D
     return matching.audit_identifiers(common.live_records(spark, root, ["f020a"]), strict)
 
 
-def upsert_records(spark: SparkSession, root: str, cut=None) -> DataFrame:
-    """The store before ``cut`` with the deliveries of later pages applied to it."""
+def upsert_records(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
+    """The store before ``cut`` with the deliveries of later pages applied to it, written as a new version."""
     cut = common.default_cut(spark, root) if cut is None else cut
     p = common.pages(spark, root)
     t = F.lit(cut).cast("timestamp")
     old = store.current_versions(store.keyed_deliveries(p.where(F.col("window_start") < t)), [])
     batch = store.keyed_deliveries(p.where(F.col("window_start") >= t))
-    return store.upsert_records(old, batch).select(*store.STORE_COLUMNS, "old_match_key")
+    table = versions.VersionedTable(out or versions.default_root(spark, "store"))
+    return table.save(store.upsert_records(old, batch)).select(*store.STORE_COLUMNS, "old_match_key")
 
 
-def apply_deletes(spark: SparkSession, root: str) -> DataFrame:
-    p = common.pages(spark, root)
-    d = store.keyed_deliveries(p)
-    return store.apply_deletes(d, store.current_versions(d, []))
+def apply_deletes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Records that their feed deleted; the titles they leave are written as keys to refresh."""
+    d = store.keyed_deliveries(common.pages(spark, root))
+    work = out or versions.default_root(spark, "deletes")
+    gone = versions.VersionedTable(f"{work}/deleted").save(store.apply_deletes(d, store.current_versions(d, [])))
+    titles = gone.where("had_live").select(F.col("last_match_key").alias("match_key")).distinct()
+    versions.VersionedTable(f"{work}/titles_to_refresh").write(titles)
+    return gone
 
 
 def scan_changes(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
@@ -140,9 +199,16 @@ def harvest_windows(spark: SparkSession, root: str, until=None) -> DataFrame:
     return windows.harvest_windows(common.table(spark, root, "feeds"), earliest, until)
 
 
-def rekey_records(spark: SparkSession, root: str, rules: str = "compat") -> DataFrame:
+def rekey_records(spark: SparkSession, root: str, rules: str = "compat", out: str | None = None) -> DataFrame:
+    """Old and new key of every live record; writes the store under its new keys, and records that do not parse."""
     from ..operators import rekey
-    rows, _ = rekey.rekey_records(common.live_records(spark, root, ["xml"]), rules)
+    work = out or versions.default_root(spark, "rekey")
+    live = versions.VersionedTable(f"{work}/before").save(common.live_records(spark, root, ["xml"]))
+    rows, rejects = rekey.rekey_records(live, rules)
+    rows = versions.VersionedTable(f"{work}/keys").save(rows)
+    new = rows.select("record_id", F.col("new_match_key").alias("match_key"), F.col("new_key_type").alias("key_type"))
+    versions.VersionedTable(f"{work}/store").write(live.drop("match_key", "key_type").join(new, "record_id"))
+    versions.VersionedTable(f"{work}/rejects").write(rejects)
     return rows
 
 

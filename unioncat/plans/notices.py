@@ -43,14 +43,12 @@ def offer_expiry_run(spark: SparkSession, root: str, as_of=None, days: int = not
     offers = snap.read_latest(spark) if snap.latest(spark) else ex.offers
     ex = type(ex)(offers, ex.offer_items, ex.demands, ex.votes, ex.libraries)
     fresh = notices.expiry_notices(ex, as_of, days, **template)
-    if box.latest(spark):
-        prev = box.read_latest(spark)
-        merged = prev.unionByName(fresh.join(prev.select("notice_id"), "notice_id", "left_anti"))
-    else:
-        merged = fresh
-    box.write(merged)
+    sent = box.read_all(spark)
+    if sent is not None:
+        fresh = fresh.join(sent.select("notice_id"), "notice_id", "left_anti")
+    box.write(fresh)
     snap.write(notices.expire_offers(offers, ex.libraries, as_of, days).drop("expired_now"))
-    return box.read_latest(spark).select("kind", "offer_id", "item_id", "library_id", "recipient", "subject", "body")
+    return box.read_all(spark).select("kind", "offer_id", "item_id", "library_id", "recipient", "subject", "body")
 
 
 def demand_notices(spark: SparkSession, root: str, cut=None, **template) -> DataFrame:

@@ -1,16 +1,15 @@
 """Versioned tables on plain Parquet folders.
 
-A job never overwrites the version it reads: each write goes to a new
-numbered folder, and a small commit file written last makes it visible.  A
-retried write of the same version id replaces only its own unfinished
-folder, so readers always see the latest complete version.
+Nothing is ever overwritten: each write goes to a new numbered folder, and a
+small commit file written last makes it visible.  A retried write of the same
+version goes to a folder of its own beside the unfinished one, so readers
+always see complete rows.
 """
 
 from __future__ import annotations
 
 import json
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
@@ -57,9 +56,23 @@ class VersionedTable:
         self.commit(spark, version, meta)
         return version
 
+    def save(self, df: DataFrame, meta: dict | None = None) -> DataFrame:
+        """Write ``df`` as a new version and return the written rows."""
+        return self.read(df.sparkSession, self.write(df, meta=meta))
+
+    def _tries(self, spark: SparkSession, version: int) -> list[tuple[str, bool]]:
+        """Folders written for ``version``, in order, and whether each is complete."""
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(version))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [st.getPath() for st in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted((p.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+                      for p in found if p.getName().startswith("data-"))
+
     def stage(self, df: DataFrame, version: int) -> None:
         """Write the rows of ``version`` without making it visible; ``read`` can already open it by number."""
-        df.write.mode("overwrite").parquet(self.path(version) + "/data")
+        n = len(self._tries(df.sparkSession, version)) + 1
+        df.write.parquet(f"{self.path(version)}/data-{n:04d}")
 
     def commit(self, spark: SparkSession, version: int, meta: dict | None = None) -> None:
         self._put(spark, self.path(version) + "/_COMMITTED", json.dumps(meta or {}))
@@ -85,8 +98,19 @@ class VersionedTable:
         reader.close()
         return json.loads(text or "{}")
 
+    def _data(self, spark: SparkSession, version: int) -> str:
+        complete = [name for name, done in self._tries(spark, version) if done]
+        if not complete:
+            raise FileNotFoundError(f"no complete rows under {self.path(version)}")
+        return f"{self.path(version)}/{complete[-1]}"
+
     def read(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.parquet(self.path(version) + "/data")
+        return spark.read.parquet(self._data(spark, version))
+
+    def read_all(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of all committed versions together, for tables that only grow; None before the first."""
+        paths = [self._data(spark, v) for v in self._versions(spark)]
+        return spark.read.parquet(*paths) if paths else None
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
         v = self.latest(spark)

@@ -169,28 +169,32 @@ def _split(pages: DataFrame) -> DataFrame:
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
-    """Per distinct page: malformed and error flags and its record counts.
+    """Per distinct page: malformed and error flags, its record counts and its unreadable records.
 
     The counts are computed narrowly from each page's own parse; only these
-    light rows are deduplicated.
+    light rows are deduplicated.  ``rejects`` lists position and identifier
+    of live records without a readable payload.
     """
     parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
     p = F.col("p")
     malformed, error = page_status(p)
     recs = F.coalesce(F.when(error.isNull(), p["ListRecords"]["record"]), F.array())
     is_del = lambda r: F.coalesce(r["header"]["_status"] == "deleted", F.lit(False))
-    live = F.filter(recs, lambda r: ~is_del(r))
-    unparsable = F.filter(live, lambda r: r["metadata"]["record"].isNull() & (
+    bad = lambda r: ~is_del(r) & r["metadata"]["record"].isNull() & (
         (F.coalesce(F.trim(r["metadata"]["_VALUE"]), F.lit("")) == "")
-        | F.from_xml(F.trim(r["metadata"]["_VALUE"]), schemas.MARC_RECORD, XML_OPTIONS)["_corrupt_record"].isNotNull()))
+        | F.from_xml(F.trim(r["metadata"]["_VALUE"]), schemas.MARC_RECORD, XML_OPTIONS)["_corrupt_record"].isNotNull())
+    rejects = F.filter(F.transform(recs, lambda r, i: F.when(bad(r), F.struct(
+        i.alias("pos"), r["header"]["identifier"].alias("record_id")))), lambda r: r.isNotNull())
     stamps = F.transform(recs, lambda r: parse_datestamp(r["header"]["datestamp"]))
     facts = parsed.select(
         *PAGE_KEY,
         malformed.alias("malformed"),
+        error.alias("error_code"),
         (error.isNotNull() & ~malformed).alias("is_error"),
         F.when(malformed, F.lit(0)).otherwise(F.size(recs)).alias("n_records"),
         F.when(malformed, F.lit(0)).otherwise(F.size(F.filter(recs, is_del))).alias("n_deleted"),
-        F.when(malformed, F.lit(0)).otherwise(F.size(unparsable)).alias("n_rejected"),
+        F.when(malformed, F.lit(0)).otherwise(F.size(rejects)).alias("n_rejected"),
+        rejects.alias("rejects"),
         F.when(~malformed, F.array_max(stamps)).alias("high_water"),
     )
     return facts.dropDuplicates(PAGE_KEY)

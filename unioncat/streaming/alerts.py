@@ -18,11 +18,9 @@ def alerts_batch(batch: DataFrame, batch_id: int, outbox: VersionedTable, ex: Ex
     arrivals = (store.keyed_deliveries(batch).where(~F.col("deleted"))
                 .select("record_id", "match_key", "title").dropDuplicates(["record_id", "match_key"]))
     fresh = notices.demand_notices(arrivals, ex).dropDuplicates(["demand_id", "record_id"])
-    last = outbox.latest(spark)
-    if last is not None:
-        prev = outbox.read(spark, last)
-        fresh = prev.unionByName(fresh.join(prev.select("demand_id", "record_id"), ["demand_id", "record_id"],
-                                            "left_anti"))
+    sent = outbox.read_all(spark)
+    if sent is not None:
+        fresh = fresh.join(sent.select("demand_id", "record_id"), ["demand_id", "record_id"], "left_anti")
     outbox.write(fresh, version=batch_id + 1)
 
 
@@ -31,4 +29,4 @@ def stream_demand_alerts(spark: SparkSession, pages: DataFrame, ex: Exchange, ou
     box = VersionedTable(outbox_root)
     run(pages.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: alerts_batch(df, bid, box, ex)))
-    return box.read_latest(spark)
+    return box.read_all(spark)
