@@ -11,7 +11,6 @@ def spark():
     s = build_session("local[4]", partitions=4, app="unioncat-tests")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         d = tempfile.mkdtemp(prefix="unioncat-ck-", dir="/tmp")
-        s.conf.set("spark.checkpoint.dir", d)
         s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
