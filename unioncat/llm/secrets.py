@@ -27,7 +27,7 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: What the ordinary identifiers of the training sample look like.
 ORDINARY = r"[A-Za-z_-]{14,}"
 
-#: Training takes this many strings of either label at most: those with the smallest hashes, in all documents.
+#: Training takes this many different strings of either label at most: those with the smallest hashes, in all documents.
 SAMPLE = 20_000
 
 #: Log-likelihood ratio per character pair above which a candidate counts as a secret.
@@ -61,13 +61,17 @@ def _long(values: Column, least: int) -> Column:
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
-    """Training rows ``value, secret``: keys that the patterns find, and long ordinary words."""
+    """Training rows ``value, secret``: keys that the patterns find, and long ordinary words.
+
+    A string counts once however often it occurs, so that one copied many times cannot fill the sample.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     keys = [_long(F.regexp_extract_all(body, F.lit(p), F.lit(group)), least) for p, group, least in PATTERNS.values()]
     words = F.regexp_extract_all(body, F.lit(ORDINARY), F.lit(0))
 
     def taken(values: Column, secret: bool) -> DataFrame:
-        return docs.select(F.explode(values).alias("value")).orderBy(F.xxhash64("value"), "value").limit(sample).withColumn("secret", F.lit(secret))
+        strings = docs.select(F.explode(values).alias("value")).distinct()
+        return strings.orderBy(F.xxhash64("value"), "value").limit(sample).withColumn("secret", F.lit(secret))
 
     return taken(F.concat(*keys), True).unionByName(taken(words, False))
 
