@@ -1,9 +1,9 @@
-"""Byte strings of ``LENGTH`` bytes or more that occur twice anywhere, found with a family of sparse suffix arrays.
+"""Byte strings of ``LENGTH`` bytes or more that occur twice anywhere, found by counting hashes.
 
 1. Of all ``SEED``-byte strings inside a window of ``LENGTH`` bytes, the one with the smallest hash is its anchor. The
-   index holds only suffixes at a few fixed distances before an anchor, about one in 50, in the order of the hash of
-   their beginning: the bytes that all windows with an anchor in the same part have in common.
-2. Documents come in batches. Every batch gets an array of its own and is merge-scanned with the levels that are there.
+   index holds one key for all windows with the same anchor in the same part of the window: the hash of the bytes that
+   they have in common.
+2. Documents come in batches. Every batch gets a level of its own, a table of keys with their counts.
    Two levels made from equally many batches merge into one of twice the size, so an entry is rewritten only as often
    as the number of batches can be halved.
 3. An entry that occurs once in all levels rules out every window around it. Around the others, each window is counted by
@@ -100,7 +100,7 @@ def _sketches(rows: DataFrame, length: int, seed: int) -> DataFrame:
 
 
 def repeated_anchors(sketches: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Anchors that occur twice or more, from levels of sorted arrays that grow by merging."""
+    """Anchors that occur twice or more, from levels of counted keys that grow by merging."""
     levels: dict[int, DataFrame] = {}
     batch = F.pmod("text_key", F.lit(batches))
     for n in range(batches):
