@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, licenses, mixing, ngram_join, quality, secrets, sentencepiece, substring_dedup, suffix_dedup, token_counts
+from . import exact_dedup, language_id, licenses, mixing, ngram_join, quality, secrets, sentencepiece, substring_dedup, suffix_dedup, token_counts
 from .tables import documents
 
 
@@ -89,3 +89,12 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, directly or through others."""
     return ngram_join.join_similar(documents(spark, root), size=3, threshold=0.9)
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; the others are held out to measure it by."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    known = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.predict_languages(docs, known)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
