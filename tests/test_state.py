@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from unioncat.operators import catalog, notices, reports, store
 from unioncat.plans import catalog as catalog_jobs
-from unioncat.plans import common, harvest
+from unioncat.plans import common, harvest, state
 from unioncat.plans.state import State
 from unioncat.sources import feed
 from unioncat.sources.tables import read_exchange, read_table
@@ -56,15 +56,61 @@ def test_full_harvest_replaces_the_saved_store(spark, root, scratch):
     assert State(spark, scratch).saved["store"] == 2
 
 
-def test_refresh_reads_new_pages_only_and_equals_rebuild(spark, root, scratch):
+def test_refresh_takes_late_pages_and_equals_rebuild(spark, root, scratch):
+    """One feed's pages of old windows arrive only after newer ones of all feeds have been read."""
+    tables = f"{scratch}/tables"
+    for name in ("feeds", "holdings", "offers", "offer_items", "demands", "votes", "libraries"):
+        read_table(spark, root, name).write.parquet(f"{tables}/{name}.parquet")
+    pages, slow = read_table(spark, root, "feed_pages"), F.col("source") == "LIB001"
+    cut = common.default_cut(spark, root)
+    arrived = f"{tables}/feed_pages.parquet"
+    pages.where(~slow).write.parquet(arrived)
+    catalog_jobs.refresh_catalog(spark, tables, cut, out=f"{scratch}/state")
+    late = pages.where(slow)
+    late.where(F.col("page_no") == 0).write.mode("append").parquet(arrived)
+    first = catalog_jobs.refresh_catalog(spark, tables, out=f"{scratch}/state")
+    late.where(F.col("page_no") != 0).write.mode("append").parquet(arrived)
+    assert same(first, catalog_jobs.refresh_catalog(spark, tables, out=f"{scratch}/state")) == (late.where("page_no != 0").count() == 0)
+    full = catalog.rebuild_catalog(store.live(store.record_store(pages, common.CATALOG_INPUTS)),
+                                   read_table(spark, root, "holdings"), read_exchange(spark, root))
+    st = State(spark, f"{scratch}/state")
+    assert same(st.read("catalog"), full)
+    catalog_jobs.refresh_catalog(spark, tables, out=f"{scratch}/state")
+    again = State(spark, f"{scratch}/state")
+    assert again.catalog.changed(spark, again.saved["catalog"]).count() == 0 and same(again.read("catalog"), full)
+
+
+def test_harvested_records_reach_the_catalogue_later(spark, root, scratch):
+    """A store that harvests moved on is indexed by the next refresh."""
+    tables = f"{scratch}/tables"
+    for name in ("feeds", "holdings", "offers", "offer_items", "demands", "votes", "libraries"):
+        read_table(spark, root, name).write.parquet(f"{tables}/{name}.parquet")
+    pages = read_table(spark, root, "feed_pages")
     cut = common.default_cut(spark, root)
-    catalog_jobs.save_catalog(spark, root, State(spark, scratch), cut)
-    full = catalog_jobs.rebuild_catalog(spark, root).drop("offers", "demands")
-    assert same(catalog_jobs.refresh_catalog(spark, root, out=scratch), full)
-    before = State(spark, scratch).saved
-    assert same(catalog_jobs.refresh_catalog(spark, root, out=scratch), full)
-    after = State(spark, scratch).saved
-    assert after["last_window"] == before["last_window"] and after["catalog"] == before["catalog"] + 1
+    pages.where(F.col("window_start") < F.lit(cut)).write.parquet(f"{tables}/feed_pages.parquet")
+    catalog_jobs.rebuild_catalog(spark, tables, out=f"{scratch}/state")
+    catalog_jobs.full_text_search(spark, tables, saved=f"{scratch}/state")
+    pages.where(F.col("window_start") >= F.lit(cut)).write.mode("append").parquet(f"{tables}/feed_pages.parquet")
+    harvest.harvest_records(spark, tables, out=f"{scratch}/state")
+    got = catalog_jobs.refresh_catalog(spark, tables, out=f"{scratch}/state")
+    assert same(got, catalog_jobs.rebuild_catalog(spark, root).drop("offers", "demands"))
+    search = lambda **saved: catalog_jobs.full_text_search(spark, root, "nová praha", **saved)
+    assert same(search(saved=f"{scratch}/state"), search())
+
+
+def test_positions_stop_at_failed_pages(spark, root, scratch):
+    """Made-up page facts: a feed's position waits for a page that failed until it has come."""
+    facts = lambda *rows: spark.createDataFrame(rows, "source string, day int, page_no int, error_code string").select(
+        "source", F.date_add(F.lit("2030-01-01"), F.col("day")).cast("timestamp").alias("window_start"), "page_no", "error_code",
+        F.lit(None).cast("timestamp").alias("high_water"))
+    days = lambda df: {r["source"]: (r["last_window"].day, r["resume_from"].day, len(r["open_pages"])) for r in df.collect()}
+    st = State(spark, scratch)
+    st.finish(state.positions(st, facts(("a", 1, 0, None), ("a", 2, 0, "malformed"), ("a", 2, 1, "badArgument"), ("a", 4, 0, None), ("b", 3, 0, "noRecordsMatch"))), store=1)
+    assert days(st.positions.read_latest(spark)) == {"a": (5, 3, 2), "b": (4, 4, 0)}
+    st.finish(state.positions(st, facts(("a", 2, 0, None), ("a", 6, 0, None))), store=1)
+    assert days(st.positions.read_latest(spark)) == {"a": (7, 3, 1), "b": (4, 4, 0)}
+    st.finish(state.positions(st, facts(("a", 2, 1, None))), store=1)
+    assert days(st.positions.read_latest(spark)) == {"a": (7, 7, 0), "b": (4, 4, 0)}
 
 
 def expected_report(spark, root, both):
@@ -102,9 +148,12 @@ def test_nightly_update_equals_a_build_over_all_pages(spark, root, both, scratch
                                    read_table(spark, root, "holdings"), read_exchange(spark, root))
     assert same(st.read("catalog"), full)
     sent = st.outbox.read_all(spark).count()
-    harvest.nightly_update(spark, root, out=scratch)
+    archived = spark.read.parquet(f"{scratch}/archive").count()
+    repeated = harvest.nightly_update(spark, root, out=scratch)
     again = State(spark, scratch)
+    assert {r["source"]: r for r in repeated.collect()} == got
     assert same(again.read("catalog"), full) and again.outbox.read_all(spark).count() == sent
+    assert spark.read.parquet(f"{scratch}/archive").count() == archived
 
 
 def test_unreadable_record_ends_the_run_or_is_set_aside(spark, root, scratch):

@@ -71,3 +71,8 @@ def filing_key(title: Column) -> Column:
 def variant_fingerprint(title: Column) -> Column:
     """MD5 of the lowercased filing key without bars and spaces (``chata`` = ``hata``)."""
     return F.md5(F.translate(F.lower(filing_key(title)), "| ", ""))
+
+
+def words(text: Column) -> Column:
+    """The distinct words of a text's filing key: case, punctuation and order do not matter."""
+    return F.array_distinct(F.filter(F.split(filing_key(text), " "), lambda w: w != ""))

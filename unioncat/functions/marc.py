@@ -37,6 +37,12 @@ def subfield_values(marc: Column, tag: str, code: str) -> Column:
     ))
 
 
+def field_texts(marc: Column, tags: tuple[str, ...]) -> Column:
+    """The values of all subfields of the fields ``tags``."""
+    fields = F.filter(marc["datafield"], lambda d: d["_tag"].isin(*tags))
+    return F.flatten(F.transform(fields, lambda d: F.transform(d["subfield"], lambda s: s["_VALUE"])))
+
+
 def field_value(marc: Column, tag: str, code: str) -> Column:
     return F.coalesce(F.array_join(subfield_values(marc, tag, code), JOIN), F.lit(""))
 

@@ -168,14 +168,17 @@ def refresh_catalog(old_catalog: DataFrame, store: DataFrame, holdings: DataFram
              .where(F.col("match_key").isNotNull()).distinct())
     kept = old_catalog.join(dirty, "match_key", "left_anti")
     live_dirty = store.where(~F.col("deleted")).join(dirty, "match_key", "left_semi")
-    holdings_dirty = holdings.join(live_dirty.select("record_id"), "record_id", "left_semi")
+    return kept.select(*CATALOG_COLUMNS).unionByName(merged_titles(live_dirty, holdings, ex, dirty))
+
+
+def merged_titles(members: DataFrame, holdings: DataFrame, ex: Exchange, keys: DataFrame) -> DataFrame:
+    """The catalogue rows of the titles ``keys``, whose live records are ``members``; titles with nothing left have none."""
+    holdings = holdings.join(members.select("record_id"), "record_id", "left_semi")
     libs = dims.small(ex.libraries.select("library_id", "code"))
-    members = merge_records(live_dirty, holdings_dirty)
-    offers = attach_offers(ex).join(dirty, "match_key", "left_semi")
-    demands = attach_demands(ex, libs.withColumnRenamed("code", "library")).join(dirty, "match_key", "left_semi")
-    votes = attach_votes(ex, vote_entries(ex, libs)).join(dirty, "match_key", "left_semi")
-    fresh = assemble(members, offers, demands, votes)
-    return kept.select(*CATALOG_COLUMNS).unionByName(fresh)
+    offers = attach_offers(ex).join(keys, "match_key", "left_semi")
+    demands = attach_demands(ex, libs.withColumnRenamed("code", "library")).join(keys, "match_key", "left_semi")
+    votes = attach_votes(ex, vote_entries(ex, libs)).join(keys, "match_key", "left_semi")
+    return assemble(merge_records(members, holdings), offers, demands, votes)
 
 
 KIND_COLUMNS = {"offers": ["offer_ids", "offers"], "demands": ["demand_libraries", "demands"],

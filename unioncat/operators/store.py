@@ -16,13 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.marc import FIELD_COLUMNS, subfield_values
+from ..functions import filing
+from ..functions.marc import FIELD_COLUMNS, field_texts, subfield_values
 from ..sources import feed
 from . import matching
 
 VERSION_ORDER = ["datestamp", "window_start", "page_no", "pos", "path", "source"]
 STORE_COLUMNS = ["record_id", "source", "datestamp", "deleted", "match_key", "key_type", "is_national"]
 PROVENANCE = ["window_start", "page_no", "pos", "path"]
+#: Author, title and subjects: the fields whose words a title can be found by.
+WORD_FIELDS = ("100", "245", "650")
 
 
 def catalog_year(c008: Column) -> Column:
@@ -58,6 +61,7 @@ def keyed_deliveries(pages: DataFrame, rules: str = "compat", escaped: bool = Tr
         F.when(live, catalog_year(F.col("c008"))).alias("catalog_year"),
         F.when(live, feed.marc_xml(F.col("marc"))).alias("xml"),
         F.when(live, F.array_distinct(subfield_values(F.col("marc"), "650", "a"))).alias("subjects"),
+        F.when(live, filing.words(F.array_join(field_texts(F.col("marc"), WORD_FIELDS), " "))).alias("words"),
     )
 
 
@@ -115,6 +119,17 @@ def upsert_records(store: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.join(old, "record_id", "left")
 
 
+def newer_versions(store: DataFrame, newest: DataFrame) -> DataFrame:
+    """The rows of ``newest`` (one per identifier) that replace those of a store or are new to it.
+
+    ``old_match_key`` is the key that the record had in the store, null if it was absent or deleted.
+    """
+    order = F.struct(*VERSION_ORDER)
+    old = store.select("record_id", order.alias("_stored"), F.when(~F.col("deleted"), F.col("match_key")).alias("old_match_key"))
+    j = newest.join(old, "record_id", "left")
+    return j.where(F.col("_stored").isNull() | (order > F.col("_stored"))).drop("_stored")
+
+
 def apply_deletes(deliveries: DataFrame, store: DataFrame) -> DataFrame:
     """Identifiers whose current version is a tombstone, with the key they last had.
 

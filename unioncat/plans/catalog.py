@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, holdings, search, text
+from ..functions import filing
+from ..operators import catalog, holdings, search, text, word_index
 from ..operators import exchange as exchange_ops
-from ..operators import store as store_mod
+from ..sources import feed
 from . import common, state, versions
 
 
@@ -28,17 +29,20 @@ def save_catalog(spark: SparkSession, root: str, st: state.State, before=None) -
     pages = common.pages(spark, root)
     if before is not None:
         pages = pages.where(F.col("window_start") < F.lit(before).cast("timestamp"))
-    version = st.store.write(store_mod.current_versions(store_mod.keyed_deliveries(pages), common.CATALOG_INPUTS)
-                             .withColumn("old_match_key", F.lit(None).cast("string")))
-    index = state.index_store(st, version, None, common.table(spark, root, "holdings"), common.exchange(spark, root))
-    reached = st.store.read(spark, version).select("source", "window_start", F.col("datestamp").alias("high_water"))
-    st.finish(state.positions(st, reached, reset=True), store=version, catalog=index)
-    return st.catalog.read(spark, index)
+    facts = state.save_store(st, pages)
+    index = state.index_store(st, st.saved["store"], common.table(spark, root, "holdings"), common.exchange(spark, root), anew=True)
+    st.finish(facts, **index)
+    return st.read("catalog")
 
 
 def rebuild_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The whole catalogue built anew; it replaces the one saved under ``out`` in one step."""
-    return save_catalog(spark, root, state.State(spark, out or versions.default_root(spark, "catalog")))
+    """The whole catalogue built anew from the stored records; it replaces the saved one in one step."""
+    st = state.State(spark, out) if out else state.snapshot(spark, root)
+    if not st.has("store"):
+        return save_catalog(spark, root, st)
+    index = state.index_store(st, st.saved["store"], common.table(spark, root, "holdings"), common.exchange(spark, root), anew=True)
+    st.finish(st.positions.read_latest(spark), **index)
+    return st.read("catalog")
 
 
 def attach_offers(spark: SparkSession, root: str) -> DataFrame:
@@ -54,37 +58,43 @@ def attach_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_catalog(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
-    """Bring the catalogue saved under ``out`` up to date with the pages harvested since.
+    """Bring the catalogue saved under ``out`` up to date with the pages that no run has read yet.
 
-    Only pages from the saved position on are read, and only titles that
-    their records left or joined are merged again.  Without a saved catalogue
-    one is first built from the pages before ``cut``.
+    That includes pages of old windows that arrived late. Only titles that
+    their records left or joined are merged and written again. Without a saved
+    catalogue one is first built from the pages before ``cut``.
     """
     st = state.State(spark, out or versions.default_root(spark, "catalog"))
-    if "catalog" not in st.saved:
+    if not st.has("catalog"):
         save_catalog(spark, root, st, common.default_cut(spark, root) if cut is None else cut)
-    pages, mark = common.table(spark, root, "feed_pages"), st.saved["last_window"]
-    since = F.lit(True) if mark is None else F.col("window_start") >= F.lit(mark).cast("timestamp")
-    version = state.store_pages(st, common.spread(pages.where(since)), common.CATALOG_INPUTS)
-    current = st.store.read(spark, version)
-    index = state.index_store(st, version, current.where(since), common.table(spark, root, "holdings"),
-                              common.exchange(spark, root))
-    reached = current.where(since).select("source", "window_start", F.col("datestamp").alias("high_water"))
-    st.finish(state.positions(st, reached), store=version, catalog=index)
-    return st.catalog.read(spark, index).drop("offers", "demands")
+    pages, light = state.unread_pages(st, common.table(spark, root, "feed_pages"))
+    parsed = state.parsed_pages(common.spread(pages))
+    version = state.store_pages(st, parsed)
+    index = state.index_store(st, version, common.table(spark, root, "holdings"), common.exchange(spark, root))
+    st.finish(state.positions(st, feed.page_facts(parsed)), store=version, **index, **state.mark_read(st, light))
+    return st.read("catalog").drop("offers", "demands")
+
+
+def saved_catalogue(spark: SparkSession, root: str) -> state.State:
+    """The state saved for the tables as they are, with a catalogue; it is built if no query needed it before."""
+    common.configure(spark)
+    st = state.snapshot(spark, root)
+    if not st.has("catalog"):
+        save_catalog(spark, root, st)
+    return st
 
 
 def _catalogue(spark, root):
-    return common.catalogue(spark, root)
+    return saved_catalogue(spark, root).read("catalog")
 
 
 def _reload(spark: SparkSession, root: str, kind: str, fresh: DataFrame, out: str | None) -> DataFrame:
     """The catalogue saved under ``out`` (built first if there is none) with one kind of annotation attached anew."""
     st = state.State(spark, out or versions.default_root(spark, "catalog"))
-    if "catalog" not in st.saved:
+    if not st.has("catalog"):
         save_catalog(spark, root, st)
-    index = st.catalog.write(catalog.reload_annotations(st.read("catalog"), kind, fresh))
-    st.finish(st.positions.read_latest(spark), catalog=index)
+    version = st.catalog.write(catalog.reload_annotations(st.read("catalog"), kind, fresh))
+    st.finish(st.positions.read_latest(spark), catalog=version)
     return st.read("catalog")
 
 
@@ -118,6 +128,21 @@ def search_catalog(spark: SparkSession, root: str, year_from=None, year_to=None,
     return search.search_catalog(_catalogue(spark, root), year_from, year_to, source, national, limit)
 
 
+def full_text_search(spark: SparkSession, root: str, words: str = "dějiny Praha", limit: int = 100, saved: str | None = None) -> DataFrame:
+    """The titles that best match a few words of their authors, titles and subjects.
+
+    The word index is saved with the catalogue (under ``saved``, or for the tables as they are) by the first search.
+    Later ones read the postings of the searched words alone.
+    """
+    st = state.State(spark, saved) if saved else saved_catalogue(spark, root)
+    if not st.has("words"):
+        state.index_words(st)
+    asked = spark.range(1).select(F.explode(filing.words(F.lit(words))).alias("word"))
+    found = state.stored(word_index.best_titles(st.read("postings", asked), st.read("words").count(), limit), "found-titles")
+    titles = st.read("words", found).select("match_key", "title")
+    return found.join(titles, "match_key").select("rank", "match_key", "title", "score", "n_words")
+
+
 def filter_annotated(spark: SparkSession, root: str, kinds=("offers", "demands", "wanted", "declined")) -> DataFrame:
     return search.filter_annotated(_catalogue(spark, root), kinds)
 

@@ -10,54 +10,64 @@ from ..sources import feed
 from . import common, state, versions
 
 
+def _harvest(spark: SparkSession, root: str, st: state.State, on_reject: str, full: bool) -> None:
+    """Archive, quarantine and store the pages that no run has read, notify, and save the feeds' positions last."""
+    pages, light = common.table(spark, root, "feed_pages"), None
+    if not full:
+        pages, light = state.unread_pages(st, pages)
+    parsed = state.parsed_pages(common.spread(pages))
+    light = parsed.groupBy(*state.PAGE).agg(F.count(F.lit(1)).alias("n_rows")) if light is None else light
+    facts = state.check_pages(st, parsed, common.table(spark, root, "feeds"), on_reject)
+    version = state.store_pages(st, parsed, full=full)
+    if not full:
+        state.notify(st, store.live(st.store.changed(spark, version)), common.exchange(spark, root))
+    runs = st.saved.get("unindexed")
+    st.finish(state.positions(st, facts, reset=full), store=version, unindexed=None if full or runs is None else [*runs, version],
+              **state.mark_read(st, light, reset=full))
+
+
 def harvest_records(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
     """Every identifier with its current version, key, national flag and MARC XML.
 
-    The pages compete with the store saved under ``out``, if there is one.
-    The run leaves there the new store, the page archive, the quarantine, one
-    row of facts per page, demand notices and, last, each feed's position.
+    Pages that the store saved under ``out`` does not know yet compete with its
+    records. The run leaves there the new store, the page archive, the
+    quarantine, one row of facts per page, demand notices and, last, each
+    feed's position.
     """
-    pages = common.pages(spark, root)
     st = state.State(spark, out or versions.default_root(spark, "harvest"))
-    facts = state.check_pages(st, pages, common.table(spark, root, "feeds"), on_reject)
-    version = state.store_pages(st, pages, [*common.CATALOG_INPUTS, "xml"])
-    records = st.store.read(spark, version)
-    arrived = store.live(records).join(facts.select(*state.PAGE), state.PAGE, "left_semi")
-    state.notify(st, arrived, common.exchange(spark, root))
-    st.finish(state.positions(st, facts), store=version)
-    return records.select(*store.STORE_COLUMNS, "xml")
+    _harvest(spark, root, st, on_reject, full=False)
+    return st.read("store").select(*store.STORE_COLUMNS, "xml")
 
 
 def full_harvest(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
     """The store built afresh from live deliveries; it replaces the saved one and resets the feeds' positions."""
-    pages = common.pages(spark, root)
     st = state.State(spark, out or versions.default_root(spark, "harvest"))
-    facts = state.check_pages(st, pages, common.table(spark, root, "feeds"), on_reject)
-    version = state.store_pages(st, pages, [*common.CATALOG_INPUTS, "xml"], full=True)
-    st.finish(state.positions(st, facts, reset=True), store=version)
-    return st.store.read(spark, version).select("record_id", "source", "datestamp", "match_key", "key_type",
-                                                "is_national", "xml")
+    _harvest(spark, root, st, on_reject, full=True)
+    return st.read("store").select("record_id", "source", "datestamp", "match_key", "key_type", "is_national", "xml")
 
 
 def nightly_update(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
     """Take newly arrived pages into the saved store and catalogue; one row per feed says what they changed.
 
     Where ``out`` holds no saved state yet, it is first built from the pages
-    harvested so far.
+    harvested so far. A repeated run changes nothing and reports the same.
     """
     from . import catalog
     st = state.State(spark, out or versions.default_root(spark, "nightly"))
-    if "catalog" not in st.saved:
+    if not st.has("catalog"):
         catalog.save_catalog(spark, root, st)
     ex = common.exchange(spark, root)
     pages = common.pages(spark, root, "incoming_pages")
-    facts = state.check_pages(st, pages, common.table(spark, root, "feeds"), on_reject)
-    version = state.store_pages(st, pages, common.CATALOG_INPUTS)
-    changed = st.store.read(spark, version).join(facts.select(*state.PAGE), state.PAGE, "left_semi")
-    due = state.notify(st, store.live(changed), ex)
-    index = state.index_store(st, version, changed, common.table(spark, root, "holdings"), ex)
-    st.finish(state.positions(st, facts), store=version, catalog=index)
-    return state.update_report(facts, changed, due)
+    _, light = state.unread_pages(st, pages)
+    parsed = state.parsed_pages(pages)
+    facts = state.check_pages(st, parsed, common.table(spark, root, "feeds"), on_reject, light)
+    version = state.store_pages(st, parsed)
+    index = state.index_store(st, version, common.table(spark, root, "holdings"), ex)
+    arrived = store.keyed_deliveries(parsed).select("record_id")
+    current = state.stored(st.store.read(spark, version, arrived).drop("xml", "words").join(facts.select(*state.PAGE), state.PAGE, "left_semi"), "arrived")
+    due = state.notify(st, store.live(current), ex)
+    st.finish(state.positions(st, facts), store=version, **index, **state.mark_read(st, light))
+    return state.update_report(facts, current, due)
 
 
 def split_pages(spark: SparkSession, root: str) -> DataFrame:

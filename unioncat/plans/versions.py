@@ -89,14 +89,16 @@ class VersionedTable:
         version = self.latest(spark) if version is None else version
         if version is None:
             return {}
+        return json.loads(self._get(spark, self.path(version) + "/_COMMITTED") or "{}")
+
+    def _get(self, spark: SparkSession, path: str) -> str:
         jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(version) + "/_COMMITTED")
-        stream = p.getFileSystem(conf).open(p)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         text = "".join(iter(reader.readLine, None))
         reader.close()
-        return json.loads(text or "{}")
+        return text
 
     def _data(self, spark: SparkSession, version: int) -> str:
         complete = [name for name, done in self._tries(spark, version) if done]
@@ -112,6 +114,9 @@ class VersionedTable:
         paths = [self._data(spark, v) for v in self._versions(spark)]
         return spark.read.parquet(*paths) if paths else None
 
+    def read_some(self, spark: SparkSession, versions: list[int]) -> DataFrame:
+        return spark.read.parquet(*(self._data(spark, v) for v in versions))
+
     def read_latest(self, spark: SparkSession) -> DataFrame:
         v = self.latest(spark)
         if v is None:

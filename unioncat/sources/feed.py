@@ -43,8 +43,8 @@ def with_page_hash(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page row with its parse in column ``p`` (no shuffle)."""
-    return with_page_hash(pages).withColumn("p", F.from_xml(F.col("xml"), schemas.OAI_PAGE, XML_OPTIONS))
+    """One row per page row with its parse in column ``p`` (no shuffle); pages that have one stay as they are."""
+    return pages if "p" in pages.columns else with_page_hash(pages.select("source", "path", "window_start", "page_no", "xml")).withColumn("p", F.from_xml(F.col("xml"), schemas.OAI_PAGE, XML_OPTIONS))
 
 
 def page_status(p: Column) -> tuple[Column, Column]:
@@ -90,7 +90,7 @@ def deliveries(pages: DataFrame, escaped: bool = True) -> DataFrame:
     delivery whose payload parsed; tombstones are true).  Duplicate page rows
     give duplicate deliveries with equal ``page_hash``.
     """
-    parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
+    parsed = parse_pages(pages)
     # The outer form keeps the optimizer from inferring a non-empty filter on
     # the array, which would inline (and repeat) the page parse.
     records = F.when(F.col("p.error").isNull(), F.col("p.ListRecords.record"))
@@ -133,7 +133,7 @@ def split_pages(pages: DataFrame) -> DataFrame:
 
 
 def _split(pages: DataFrame) -> DataFrame:
-    parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
+    parsed = parse_pages(pages)
     p = F.col("p")
     malformed, error = page_status(p)
     token = p["ListRecords"]["resumptionToken"]
@@ -175,7 +175,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     light rows are deduplicated.  ``rejects`` lists position and identifier
     of live records without a readable payload.
     """
-    parsed = parse_pages(pages.select("source", "path", "window_start", "page_no", "xml"))
+    parsed = parse_pages(pages)
     p = F.col("p")
     malformed, error = page_status(p)
     recs = F.coalesce(F.when(error.isNull(), p["ListRecords"]["record"]), F.array())

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog
-from ..plans.versions import VersionedTable
+from ..operators import catalog, store
+from ..plans import state
+from ..plans.layers import KeyedTable
 from ..sources.tables import Exchange
 from .common import committed, run
 
 CHANGE_SCHEMA = "record_id string, deleted boolean, match_key string, old_match_key string, batch_id bigint"
 
 
-def refresh_batch(changes: DataFrame, batch_id: int, cat: VersionedTable, store_table: VersionedTable,
+def refresh_batch(changes: DataFrame, batch_id: int, cat: KeyedTable, store_table: KeyedTable,
                   holdings: DataFrame, ex: Exchange) -> None:
-    """Recompute the groups this batch's records left or joined; idempotent per batch id.
+    """Recompute the groups this batch's records left or joined, and write these alone; idempotent per batch id.
 
     Change rows appear before their store version is committed, so the store
     is read at the version of the newest change if that is ahead.
@@ -27,19 +28,20 @@ def refresh_batch(changes: DataFrame, batch_id: int, cat: VersionedTable, store_
     versions = [v for v in (store_table.latest(spark), None if newest is None else newest + 1) if v is not None]
     if not versions:
         return
-    current = store_table.read(spark, max(versions))
     last = cat.latest(spark)
     if last is None:
-        new = catalog.rebuild_catalog(current.where(~F.col("deleted")), holdings, ex)
-    else:
-        new = catalog.refresh_catalog(cat.read(spark, last), current, holdings, ex, changes)
-    cat.write(new, version=batch_id + 1)
+        cat.write(catalog.rebuild_catalog(store.live(store_table.read(spark, max(versions))), holdings, ex), version=batch_id + 1)
+        return
+    keys, members = state.touched_titles(cat, last, store_table, max(versions), changes)
+    rows, gone = state.titles_anew(keys, catalog.merged_titles(members, holdings, ex, keys), "n_records")
+    cat.stage_added(rows, batch_id + 1, gone, last)
+    cat.commit(spark, batch_id + 1)
 
 
 def stream_refresh(spark: SparkSession, changes_root: str, catalog_root: str, store_root: str,
-                   holdings: DataFrame, ex: Exchange, checkpoint: str) -> VersionedTable:
+                   holdings: DataFrame, ex: Exchange, checkpoint: str) -> KeyedTable:
     """Run the refresh stream over all change rows written so far."""
-    cat, st = VersionedTable(catalog_root), VersionedTable(store_root)
+    cat, st = KeyedTable(catalog_root, "match_key"), KeyedTable(store_root, "record_id")
     changes = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(changes_root)
     run(changes.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: refresh_batch(df, bid, cat, st, holdings, ex)))
