@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from unioncat.operators import catalog, store
 from unioncat.plans import catalog as catalog_jobs
 from unioncat.plans import common
-from unioncat.sources.tables import read_exchange, read_table
+from unioncat.plans.state import State
+from unioncat.sources.tables import Exchange, read_exchange, read_table
 
 from . import bruteforce
 
@@ -117,6 +118,35 @@ def test_annotation_edits_equal_rebuild_over_edited_tables(spark, root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_exchange_edits_from_their_table(spark, root, scratch):
+    """Each id's last add or withdrawal counts; the changed titles equal a rebuild over tables changed by hand."""
+    ex, last = read_exchange(spark, root), {}
+    for e in sorted(rows(root, "exchange_edits"), key=lambda e: e["edit_no"]):
+        for kind in ("offer", "demand", "vote"):
+            if e[f"{kind}_id"] is not None and e["action"] in ("add", "withdraw"):
+                last[kind, e[f"{kind}_id"]] = e["action"]
+    ids = lambda kind, action: [i for (k, i), a in last.items() if (k, a) == (kind, action)] or [-1]
+    closed = (F.col("closed") | F.col("offer_id").isin(ids("offer", "add"))) & ~F.col("offer_id").isin(ids("offer", "withdraw"))
+    edited = Exchange(ex.offers.withColumn("closed", closed), ex.offer_items, ex.demands.where(~F.col("demand_id").isin(ids("demand", "withdraw"))),
+                      ex.votes.where(~F.col("vote_id").isin(ids("vote", "withdraw"))), ex.libraries)
+    before = catalog_jobs.rebuild_catalog(spark, root)
+    recs = common.live_records(spark, root, common.CATALOG_INPUTS)
+    after = catalog.rebuild_catalog(recs, read_table(spark, root, "holdings"), edited)
+    got = catalog_jobs.apply_annotation_changes(spark, root)
+    want = catalog.changed_annotations(before, after)
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    catalog_jobs.apply_annotation_changes(spark, root, out=scratch)
+    saved = State(spark, scratch).read("catalog")
+    assert saved.exceptAll(after).count() == 0 and after.exceptAll(saved).count() == 0
+
+
+def test_unknown_actions_hide_nothing(spark):
+    """Made-up edits: the later one is no known action."""
+    edits = spark.createDataFrame([(1, "withdraw", 5, None, 7), (2, "Withdraw ", 5, None, None), (3, None, None, 6, None)],
+                                  "edit_no long, action string, offer_id long, demand_id long, vote_id long")
+    assert {tuple(r) for r in catalog.single_edits(edits).collect()} == {("offer", 5, "withdraw", 1), ("vote", 7, "withdraw", 1)}
+
+
 def test_holdings_by_source_matches_bruteforce(spark, data_dir):
     from unioncat.plans import catalog as catalog_jobs
     root = f"{data_dir}/odd"

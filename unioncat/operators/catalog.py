@@ -225,6 +225,16 @@ def reload_annotations(catalog: DataFrame, kind: str, fresh: DataFrame) -> DataF
     return j.select(*out)
 
 
+def single_edits(edits: DataFrame) -> DataFrame:
+    """``kind, id, action, seq`` of every offer, demand and vote that a table of edits names.
+
+    Actions other than exactly ``add`` and ``withdraw`` are left out here, so they never hide an earlier edit.
+    """
+    named = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(f"{k}_id").alias("id")) for k in ("offer", "demand", "vote")))
+    rows = edits.where(F.col("action").isin("add", "withdraw")).select(F.explode(named).alias("e"), "action", F.col("edit_no").alias("seq"))
+    return rows.select("e.kind", "e.id", "action", "seq").where("id IS NOT NULL")
+
+
 def edited_exchange(ex: Exchange, edits: DataFrame) -> tuple[Exchange, DataFrame]:
     """The exchange as individual edits leave it, and the keys those edits touch.
 
@@ -253,6 +263,15 @@ def edited_exchange(ex: Exchange, edits: DataFrame) -> tuple[Exchange, DataFrame
     return Exchange(offers, ex.offer_items, demands, votes, ex.libraries), keys
 
 
+def edited_titles(touched: DataFrame, ex: Exchange, keys: DataFrame) -> DataFrame:
+    """The catalogue rows of ``keys`` with annotations from ``ex`` and the members that they have in ``touched``."""
+    libs = dims.small(ex.libraries.select("library_id", "code"))
+    offers = attach_offers(ex).join(keys, "match_key", "left_semi")
+    demands = attach_demands(ex, libs.withColumnRenamed("code", "library")).join(keys, "match_key", "left_semi")
+    votes = attach_votes(ex, vote_entries(ex, libs)).join(keys, "match_key", "left_semi")
+    return assemble(touched.select("match_key", *MEMBER_COLUMNS).where(F.col("n_records") > 0), offers, demands, votes)
+
+
 def apply_annotation_changes(catalog: DataFrame, ex: Exchange, edits: DataFrame) -> DataFrame:
     """The catalogue after individual edits; only the touched keys are recomputed.
 
@@ -260,13 +279,7 @@ def apply_annotation_changes(catalog: DataFrame, ex: Exchange, edits: DataFrame)
     whose arrays differ.
     """
     new_ex, keys = edited_exchange(ex, edits)
-    libs = dims.small(new_ex.libraries.select("library_id", "code"))
-    offers = attach_offers(new_ex).join(keys, "match_key", "left_semi")
-    demands = attach_demands(new_ex, libs.withColumnRenamed("code", "library")).join(keys, "match_key", "left_semi")
-    votes = attach_votes(new_ex, vote_entries(new_ex, libs)).join(keys, "match_key", "left_semi")
-    touched = catalog.join(keys, "match_key", "left_semi")
-    members = touched.select("match_key", *MEMBER_COLUMNS).where(F.col("n_records") > 0)
-    fresh = assemble(members, offers, demands, votes)
+    fresh = edited_titles(catalog.join(keys, "match_key", "left_semi"), new_ex, keys)
     return catalog.join(keys, "match_key", "left_anti").select(*CATALOG_COLUMNS).unionByName(fresh)
 
 

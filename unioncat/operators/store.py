@@ -13,7 +13,7 @@ through the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import filing
@@ -151,16 +151,45 @@ def scan_changes(store: DataFrame, since, as_of) -> DataFrame:
     return store.where(cond).select("record_id", "source", "datestamp", "deleted", "match_key", "key_type")
 
 
+def _after(cursor, place: Column | None = None) -> Column:
+    """Whether a place in time is after a (datestamp, identifier) cursor; a missing datestamp comes first."""
+    here = F.struct(F.lit(cursor[0]).cast("timestamp").alias("datestamp"), F.lit(cursor[1]).alias("record_id"))
+    return (F.struct("datestamp", "record_id") if place is None else place) > here
+
+
+def timeline(store: DataFrame) -> DataFrame:
+    """The store's rows dealt out by datestamp and identifier; ``part`` numbers the ranges, each of them sorted."""
+    order = [F.asc_nulls_first("datestamp"), F.asc("record_id")]
+    n = int(store.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = store.select("record_id", "datestamp", "deleted").repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return rows.withColumn("part", F.spark_partition_id())
+
+
+def timeline_ranges(rows: DataFrame) -> DataFrame:
+    """The last place and the number of rows of every part of a timeline."""
+    return rows.groupBy("part").agg(F.max(F.struct("datestamp", "record_id")).alias("last"), F.count(F.lit(1)).alias("n"))
+
+
+def timeline_part(rows: DataFrame, ranges: DataFrame, after=None, size: int = 100) -> DataFrame:
+    """The parts of a timeline that hold the ``size`` rows after a cursor.
+
+    Part numbers rise with the rows, so Parquet statistics let the scan skip the files of all other parts.
+    """
+    here = Window.orderBy("part")
+    left = ranges if after is None else ranges.where(_after(after, F.col("last")))
+    # The first part may have few rows after the cursor, so only the parts between it and another one count.
+    between = F.sum("n").over(here.rowsBetween(Window.unboundedPreceding, -1)) - F.first("n").over(here)
+    first, last = left.withColumn("between", F.coalesce(between, F.lit(-1))).where(F.col("between") < size).agg(F.min("part"), F.max("part")).first()
+    return rows.where("false") if first is None else rows.where(F.col("part").between(first, last))
+
+
 def page_records(store: DataFrame, after=None, size: int = 100) -> DataFrame:
-    """The next ``size`` rows after a (datestamp, record_id) cursor, ties never skipped."""
+    """The next ``size`` rows after a (datestamp, record_id) cursor, ties never skipped; rows without datestamp come first."""
     rows = store.select("record_id", "datestamp", "deleted")
     if after is not None:
-        ts, rid = after
-        t = F.lit(ts).cast("timestamp")
-        rows = rows.where((F.col("datestamp") > t) | ((F.col("datestamp") == t) & (F.col("record_id") > F.lit(rid))))
-    top = rows.orderBy("datestamp", "record_id").limit(size)
-    from pyspark.sql import Window
-    return top.withColumn("seq", F.row_number().over(Window.orderBy("datestamp", "record_id"))).select(
+        rows = rows.where(_after(after))
+    order = [F.asc_nulls_first("datestamp"), F.asc("record_id")]
+    return rows.orderBy(*order).limit(size).withColumn("seq", F.row_number().over(Window.orderBy(*order))).select(
         "seq", "record_id", "datestamp", "deleted")
 
 

@@ -118,6 +118,26 @@ def reset_annotations(spark: SparkSession, root: str, kinds=("offers", "demands"
     return catalog.annotation_counts(catalog.reset_annotations(_catalogue(spark, root), kinds, keys))
 
 
+def apply_annotation_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add or withdraw the offers, demands and votes that ``exchange_edits`` names; returns the titles that change.
+
+    Only these titles are read and written. With ``out`` they change in the catalogue saved there; otherwise they are
+    written to a table of their own, and the catalogue that other queries read stays as the exchange tables have it.
+    """
+    st = state.State(spark, out) if out else saved_catalogue(spark, root)
+    if not st.has("catalog"):
+        save_catalog(spark, root, st)
+    edited, keys = catalog.edited_exchange(common.exchange(spark, root), catalog.single_edits(common.table(spark, root, "exchange_edits")))
+    keys = state.stored(keys, "edited-titles")
+    old = st.read("catalog", keys)
+    new = state.stored(catalog.edited_titles(old, edited, keys), "edited-rows")
+    if out:
+        version = st.catalog.add(*state.titles_anew(keys, new, "n_records"), before=st.saved["catalog"])
+        st.finish(st.positions.read_latest(spark), catalog=version)
+    changed = catalog.changed_annotations(old, new)
+    return versions.VersionedTable(f"{out or versions.default_root(spark, 'edits')}/edited").save(changed)
+
+
 def catalog_delta(spark: SparkSession, root: str, cut=None) -> DataFrame:
     cut = common.default_cut(spark, root) if cut is None else cut
     return catalog.catalog_delta(common.catalogue(spark, root, before=cut), common.catalogue(spark, root))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,11 @@ def validate_exchange_tables(spark: SparkSession, root: str, out: str | None = N
     return table.save(exchange.validate_exchange_tables(common.exchange(spark, root)))
 
 
-def update_libraries(spark: SparkSession, root: str, edits: DataFrame, as_of, out: str | None = None) -> DataFrame:
-    """Write the libraries as a batch of contact edits leaves them, and return the written rows."""
+def update_libraries(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Write the libraries as the contact edits in ``library_edits`` leave them, dated ``as_of`` (default: today)."""
+    edits = common.table(spark, root, "library_edits").withColumnRenamed("edit_no", "seq")
     table = versions.VersionedTable(out or versions.default_root(spark, "libraries"))
-    return table.save(exchange.update_libraries(common.table(spark, root, "libraries"), edits, as_of))
+    return table.save(exchange.update_libraries(common.table(spark, root, "libraries"), edits, as_of or dt.date.today()))
 
 
 def offer_protocol(spark: SparkSession, root: str) -> DataFrame:

@@ -160,25 +160,43 @@ def apply_deletes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return gone
 
 
+def saved_store(spark: SparkSession, root: str) -> state.State:
+    """The state saved for the tables as they are, with a record store; it is built if no query needed it before."""
+    common.configure(spark)
+    st = state.snapshot(spark, root)
+    if not st.has("store"):
+        state.save_store(st, common.pages(spark, root))
+    return st
+
+
 def scan_changes(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
-    s = common.record_store(spark, root)
+    s = saved_store(spark, root).read("store")
     if as_of is None:
         as_of = s.agg(F.max("datestamp")).first()[0]
     return store.scan_changes(s, since, as_of)
 
 
 def page_records(spark: SparkSession, root: str, after=None, size: int = 100) -> DataFrame:
-    return store.page_records(common.record_store(spark, root), after, size)
+    """The ``size`` stored records after the cursor ``after``, a pair of datestamp and identifier.
+
+    They come from a copy of the store in that order, of which a page reads only the files that hold it.
+    """
+    st = saved_store(spark, root)
+    if not st.has("timeline"):
+        written = st.timeline.write(store.timeline(st.read("store")))
+        ranges = st.ranges.write(store.timeline_ranges(st.timeline.read(spark, written)))
+        st.finish(st.positions.read_latest(spark), timeline=written, ranges=ranges)
+    return store.page_records(store.timeline_part(st.read("timeline"), st.read("ranges"), after, size), after, size)
 
 
 def representative_records(spark: SparkSession, root: str, keys=None) -> DataFrame:
-    return store.representative_records(common.live_records(spark, root), keys)
+    return store.representative_records(store.live(saved_store(spark, root).read("store")), keys)
 
 
 def lookup_records(spark: SparkSession, root: str) -> DataFrame:
     """The stored record of every identifier the holdings name."""
     ids = common.table(spark, root, "holdings").select("record_id")
-    return store.lookup_records(ids, common.record_store(spark, root, ["xml"]))
+    return store.lookup_records(ids, saved_store(spark, root).read("store"))
 
 
 def record_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -38,21 +38,25 @@ class State:
         table = lambda kind, name, *keys: kind(f"{self.folder}/{name}", *keys)
         self.store, self.catalog = table(KeyedTable, "store", "record_id"), table(KeyedTable, "catalog", "match_key")
         self.words, self.postings = table(KeyedTable, "words", "match_key"), table(KeyedTable, "postings", "word", "match_key")
-        self.positions, self.pages, self.quarantine, self.outbox, self.seen = (
-            table(VersionedTable, n) for n in ("positions", "pages", "quarantine", "outbox", "seen"))
+        self.positions, self.pages, self.quarantine, self.outbox, self.seen, self.timeline, self.ranges = (
+            table(VersionedTable, n) for n in ("positions", "pages", "quarantine", "outbox", "seen", "timeline", "ranges"))
         self.saved = self.positions.meta(spark)
 
     def has(self, name: str) -> bool:
         return self.saved.get(name) is not None
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame | None:
-        """``store``, ``catalog``, ``words`` or ``postings`` as the last finished run left it; None before the first."""
+        """A table as the last finished run left it, or its rows for some ``keys``; None before the first."""
         version = self.saved.get(name)
-        return None if version is None else getattr(self, name).read(self.spark, version, keys)
+        return None if version is None else getattr(self, name).read(self.spark, version, *([] if keys is None else [keys]))
 
     def finish(self, positions: DataFrame, **versions: int | list[int] | None) -> None:
-        """Save the feed positions and the versions that belong to them; tables not named keep theirs."""
-        self.positions.write(positions, meta={**self.saved, **versions})
+        """Save the feed positions and the versions that belong to them; tables not named keep theirs.
+
+        A new store makes the old timeline void.
+        """
+        stale = {"timeline": None} if "store" in versions else {}
+        self.positions.write(positions, meta={**self.saved, **stale, **versions})
         self.saved = self.positions.meta(self.spark)
 
 

@@ -32,10 +32,15 @@ ROLES = _schema(("code", S), ("role", S))
 PREFIXES = _schema(("prefix", S))
 TRANSLATIONS = _schema(("locale", S), ("key", S), ("label", S))
 
+EXCHANGE_EDITS = _schema(("edit_no", L), ("action", S), ("offer_id", L), ("demand_id", L), ("vote_id", L))
+LIBRARY_EDITS = _schema(("edit_no", L), ("code", S), ("name", S), ("priority", I), ("phone", S), ("email", S), ("sigla", S),
+                        ("address", S))
+
 TABLES = {
     "feed_pages": FEED_PAGES, "incoming_pages": FEED_PAGES, "feeds": FEEDS, "holdings": HOLDINGS, "title_lists": TITLE_LISTS,
     "offers": OFFERS, "offer_items": OFFER_ITEMS, "demands": DEMANDS, "votes": VOTES,
     "libraries": LIBRARIES, "roles": ROLES, "prefixes": PREFIXES, "translations": TRANSLATIONS,
+    "exchange_edits": EXCHANGE_EDITS, "library_edits": LIBRARY_EDITS,
 }
 
 # MARC 21 slim record as ``from_xml`` sees it: attributes are ``_name`` and
