@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import matching, store
-from ..sources import feed
+from ..operators import dims, matching, progress, store
+from ..sources import feed, oai
 from . import common, state, versions
 
 
@@ -46,6 +48,63 @@ def full_harvest(spark: SparkSession, root: str, out: str | None = None, on_reje
     return st.read("store").select("record_id", "source", "datestamp", "match_key", "key_type", "is_national", "xml")
 
 
+def harvest_feed(spark: SparkSession, root: str, fetch=None, until=None, since=None, per_provider: int = 1,
+                 out: str | None = None) -> DataFrame:
+    """Fetch every feed window by window and bring archive, store and positions up to date; one row per window.
+
+    ``fetch`` maps a URL to a document; the windows then run from where each
+    feed stands (at first: its last run, or ``since``) to ``until``.  Without it
+    the recorded pages in ``feed_pages`` and ``incoming_pages`` answer the
+    requests.  A request without a good answer is repeated once and then given
+    up.  Its window goes on from there in the next run on the same ``out``, and
+    the feed's position waits for it.
+    """
+    st = state.State(spark, out or versions.default_root(spark, "feeds"))
+    feeds, before = common.table(spark, root, "feeds"), st.read("progress")
+    if fetch is None:
+        pages = _all_pages(spark, root).join(dims.small(feeds.select("source")), "source", "left_semi")
+    else:
+        due = state.stored(_due_windows(st, feeds, before, since, until), "due-windows")
+        pages = state.stored(oai.harvest_feed(due, feeds, fetch, per_provider=per_provider, give_up=True).drop("url"), "fetched-pages")
+        due = due.withColumnRenamed("window_from", "window_start")
+        if before is not None:
+            before = before.join(due.where("token IS NULL").select(*progress.WINDOW), progress.WINDOW, "left_anti")
+    parsed = state.parsed_pages(common.spread(pages))
+    asked = state.stored(progress.requests(progress.answers(parsed), before), "requests")
+    windows = progress.follow_windows(asked, before)
+    if fetch is not None:
+        silent = due.select(*progress.WINDOW).join(windows, progress.WINDOW, "left_anti")
+        windows = windows.unionByName(silent.withColumns({"complete": F.lit(False), "n_pages": F.lit(0), "n_records": F.lit(0), "next_page": F.lit(0)}), allowMissingColumns=True)
+    windows = state.stored(windows, "windows")
+    got = parsed.join(dims.small(asked.where("asked").select("source", "window_start", "page_no")), ["source", "window_start", "page_no"], "left_semi")
+    facts = state.check_pages(st, got, feeds, "set_aside")
+    version = state.store_pages(st, got)
+    state.notify(st, store.live(st.store.changed(spark, version)), common.exchange(spark, root))
+    given_up = windows.where("NOT complete").select("source", "window_start", F.col("next_page").alias("page_no"), F.lit("missing").alias("error_code"))
+    runs = st.saved.get("unindexed")
+    st.finish(state.positions(st, facts.unionByName(given_up, allowMissingColumns=True)), store=version, progress=st.progress.write(windows),
+              unindexed=None if runs is None else [*runs, version], **state.mark_read(st, got.groupBy(*state.PAGE).agg(F.count(F.lit(1)).alias("n_rows"))))
+    return windows.drop("next_page")
+
+
+def _due_windows(st: state.State, feeds: DataFrame, before: DataFrame | None, since, until) -> DataFrame:
+    """The windows that each feed has to be asked for, with the tokens of those that were left incomplete."""
+    from ..operators import windows
+    until = until or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    start = F.lit(since).cast("timestamp")
+    if before is None:
+        due = windows.harvest_windows(feeds, feeds.select("source", start.alias("earliest")), until)
+        return due.withColumns({"token": F.lit(None).cast("string"), "start_page": F.lit(None).cast("int")})
+    reached = st.positions.read_latest(st.spark).select("source", "resume_from", "last_window")
+    feeds = feeds.join(reached, "source", "left").withColumn("last_run", F.coalesce("resume_from", "last_run"))
+    due = windows.harvest_windows(feeds, feeds.select("source", start.alias("earliest")), until).join(reached.drop("resume_from"), "source", "left")
+    old = before.select("source", F.col("window_start").alias("window_from"), "complete", F.when(~F.col("complete"), F.col("resume_token")).alias("token"),
+                        F.when(F.col("resume_token").isNotNull(), F.col("next_page")).alias("start_page"))
+    # The newest window may have been asked for before it was over.
+    settled = F.coalesce(F.col("complete") & (F.col("window_from") < F.col("last_window")), F.lit(False))
+    return due.join(old, ["source", "window_from"], "left").where(~settled).drop("complete", "last_window")
+
+
 def nightly_update(spark: SparkSession, root: str, out: str | None = None, on_reject: str = "set_aside") -> DataFrame:
     """Take newly arrived pages into the saved store and catalogue; one row per feed says what they changed.
 
@@ -212,6 +271,13 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.run_summary(feed.page_facts(common.pages(spark, root)))
 
 
+def catalog_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Live records and distinct titles per feed and in all, at the end of every month."""
+    from ..operators import growth
+    d = store.keyed_deliveries(common.pages(spark, root)).select("record_id", "deleted", "match_key", *store.VERSION_ORDER)
+    return growth.catalog_growth(state.stored(d, "dated-deliveries"))
+
+
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import reports
     return reports.source_quality_report(common.record_store(spark, root), common.table(spark, root, "holdings"))

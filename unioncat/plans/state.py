@@ -38,8 +38,8 @@ class State:
         table = lambda kind, name, *keys: kind(f"{self.folder}/{name}", *keys)
         self.store, self.catalog = table(KeyedTable, "store", "record_id"), table(KeyedTable, "catalog", "match_key")
         self.words, self.postings = table(KeyedTable, "words", "match_key"), table(KeyedTable, "postings", "word", "match_key")
-        self.positions, self.pages, self.quarantine, self.outbox, self.seen, self.timeline, self.ranges = (
-            table(VersionedTable, n) for n in ("positions", "pages", "quarantine", "outbox", "seen", "timeline", "ranges"))
+        self.positions, self.pages, self.quarantine, self.outbox, self.seen, self.timeline, self.ranges, self.progress = (
+            table(VersionedTable, n) for n in ("positions", "pages", "quarantine", "outbox", "seen", "timeline", "ranges", "progress"))
         self.saved = self.positions.meta(spark)
 
     def has(self, name: str) -> bool:
