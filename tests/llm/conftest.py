@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 #: Names that the operators use themselves; every test table has them as extra columns.
-CLASHING = ["key", "body", "place", "slot", "bucket", "words", "label", "kept", "size", "n_words", "row_key", "hash"]
+CLASHING = ["key", "body", "place", "slot", "bucket", "words", "label", "kept", "size", "n_words", "row_key", "_row_key", "hash", "times", "_times",
+            "_sha", "_place", "_id", "piece_key", "_piece_key"]
 
 
 @pytest.fixture(scope="session")

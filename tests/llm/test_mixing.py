@@ -1,6 +1,6 @@
 import pytest
 
-from unioncat.llm.mixing import mix_sources, source_targets, words_taken
+from unioncat.llm.mixing import mix_sources, source_targets, take_documents, words_taken
 
 
 def plain_targets(sizes, weights=(3, 1, 2), share=1.5, repeats=2):
@@ -62,3 +62,8 @@ def test_slots_keep_the_shares_throughout(make_docs):
 
 def test_no_documents(make_docs):
     assert words_taken(mix_sources(make_docs([]))).count() == 0
+
+
+def test_taken_documents_keep_all_columns(make_docs):
+    docs = make_docs([(i, "w " * 64, "abc"[i % 3]) for i in range(30)])
+    assert take_documents(docs).schema == docs.schema

@@ -26,6 +26,14 @@ def test_figures(make_docs, odd_rows, small_documents):
     assert line_figures(make_docs([])).columns == ["doc_id", *FIGURES]
 
 
+def test_lines_with_equal_hashes_are_told_apart(make_docs):
+    """Lines of two letters in the order of the Thue-Morse sequence and in the opposite one, which rolling hashes mix up."""
+    ones = [bin(i).count("1") % 2 for i in range(2048)]
+    line, other = ("".join("ab"[i ^ flip] for i in ones) for flip in (0, 1))
+    got = {r["doc_id"]: r["n_dup_lines"] for r in line_figures(make_docs([(1, f"{line}\n{other}"), (2, f"{line}\n{other}\n{line}")])).collect()}
+    assert got == {1: 0, 2: 1}
+
+
 def test_bad_lines_go_and_bad_documents_too(make_docs):
     clean = f"{PROSE}\nSomething else happened on the second day, which everybody remembered for years."
     menu = "Home | News | Sport | Contact | About | Help | Login"

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .tables import SPACE, stored
+from .tables import SPACE, free_name, stored
 
 #: The directory tells buckets apart by this many leading bits of a key at most; this bounds what is broadcast.
 DIRECTORY_BITS = 16
@@ -111,8 +111,7 @@ def find_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", capacit
 def drop_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", capacity: int = 20_000) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one for every distinct text."""
     index = build_index(docs, text, id, capacity)
-    place = F.concat_ws(":", F.col("_sha"), F.col("_id").cast("string"))
-    keepers = index.select(F.col("text_sha256").alias("_sha"), F.col("keep_id").alias("_id")).select(place.alias("_place"))
-    body = F.sha2(normalised(F.col(text)), 256)
-    rows = docs.withColumns({"_sha": body, "_id": F.col(id)}).withColumn("_place", place).drop("_sha", "_id")
-    return rows.join(keepers, "_place", "left_semi").dropDuplicates(["_place"]).drop("_place")
+    place = free_name(docs, "place")
+    keepers = index.select(F.concat_ws(":", "text_sha256", F.col("keep_id").cast("string")).alias(place))
+    rows = docs.withColumn(place, F.concat_ws(":", F.sha2(normalised(F.col(text)), 256), F.col(id).cast("string")))
+    return rows.join(keepers, place, "left_semi").dropDuplicates([place]).drop(place)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .tables import WORD, running_total, stored
+from .tables import WORD, free_name, running_total, stored
 
 #: Slot *i* has the point ``i * STEP / STEPS`` modulo 1. The step is the golden ratio of the steps, and odd; whole numbers
 #: keep the points exact for any slot.
@@ -155,7 +155,9 @@ def take_documents(docs: DataFrame, text: str = "text", id: str = "doc_id", sour
 
     A document of which the mixture takes a part only is rounded to the nearest number of times.
     """
-    keyed = docs.withColumn("_row_key", F.xxhash64(id, text))
-    taken = words_taken(mix_sources(keyed, text, "_row_key", source, **options)).where("taken > 0")
-    times = taken.groupBy(F.col("doc_id").alias("_row_key")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    return keyed.join(times.where("_times > 0"), "_row_key").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row_key", "_times")
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64(id, text))
+    n = free_name(keyed, "times")
+    taken = words_taken(mix_sources(keyed, text, key, source, **options)).where("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias(key)).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(n)).where(F.col(n) > 0)
+    return keyed.join(times, key).withColumn(n, F.explode(F.sequence(F.lit(1), n))).drop(key, n)

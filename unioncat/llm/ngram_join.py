@@ -6,7 +6,7 @@ fragment, and two sets overlap by the sum of what their parts overlap.
 1. Equal sets are one node from here on, however many documents have it.
 2. There are more fragments than n-grams in which two linked sets can differ, so linked sets have an equal part somewhere.
    Sets with equal parts form clusters, which are found without listing their pairs. Large sets leave out their smallest
-   parts and need ``SEVERAL`` equal ones (see ``part_rule``).
+   parts and need ``SEVERAL`` equal ones (see ``part_rule``), or one that many sets have.
 3. Clusters are cut into blocks of sets. For each pair of blocks, partial overlaps are counted fragment by fragment and
    summed, and every pair of sets is decided exactly. Out come a spanning forest and link counts, never all pairs.
 4. Connected nodes form a component.
@@ -33,7 +33,7 @@ from ..operators.clusters import connected_nodes
 from .spans import (
     byte_rows, lower_ascii, mix, prefix_hashes, row_of, slices, span_hashes, split_words, window_starts, word_hashes,
 )
-from .tables import stored
+from .tables import free_name, stored
 
 #: Sets of one size class may link; each class reaches up to this many times its smallest size.
 CLASS_RATIO = 1.4
@@ -41,7 +41,7 @@ CLASS_RATIO = 1.4
 EMPTY = 2
 #: Parts in which large sets must agree to come into one cluster.
 SEVERAL = 3
-#: Neighbours in the order of parts to which a set is tied.
+#: A part that more sets than this one and so many others have brings them together alone.
 NEAR = 7
 #: Sets that a task remembers to have listed.
 SEEN = 1 << 19
@@ -158,44 +158,53 @@ def _sets(rows: DataFrame, size: int, threshold: float) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, row_key long, n_shingles long, node long, parts array<long>")
 
 
-def _neighbours(parts: DataFrame) -> DataFrame:
-    """Edges ``a, b`` between nodes that agree in enough parts, from rows of ``node, part``.
+def agreements(parts: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that bring nodes with enough equal parts together, from rows of ``node, part``.
 
-    Rows are sorted by part over the whole cluster, and ranges may cut a part that very many nodes have. Each task ties a
-    node to the first one with its part and to the ``NEAR`` nodes before it, so that small groups give all their pairs and
-    large ones a few edges a node. The first and last parts of all tasks are tied together afterwards.
+    Where up to ``NEAR`` + 1 nodes have a part, each pair of them gets a tie for it, and enough ties make an edge. All nodes
+    with a part that more of them have are joined by it alone, through the first one: its pairs are never listed, and two
+    nodes that agree there cannot miss each other.
+
+    Rows are sorted by part over the whole cluster. A part that the end of a task's range may cut counts as widely held too,
+    and the first and last parts of all tasks are joined afterwards.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send(a: np.ndarray, b: np.ndarray, part: np.ndarray, end: bool = False) -> pa.RecordBatch:
-            ties = np.where(part & 1, SEVERAL, 1)
-            ends = pa.array(part) if end else pa.nulls(len(a), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), ends, pa.array(ties)], ["a", "b", "part", "ties"])
+        def send(a: np.ndarray, b: np.ndarray, ties: np.ndarray | int, end: np.ndarray | None = None) -> pa.RecordBatch:
+            ends = pa.nulls(len(a), pa.int64()) if end is None else pa.array(end)
+            columns = [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), ends, pa.array(np.broadcast_to(ties, len(a)).astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["a", "b", "part", "ties"])
 
-        held_part, held_node, root = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+        # The last rows before a batch, with their places among the nodes of their part, and the first node of the last part.
+        part, node, place, root, opening = *(np.zeros(0, np.int64) for _ in range(3)), None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            old = len(held_part)
-            part, node = (np.concatenate([h, batch.column(c).to_numpy()]) for h, c in ((held_part, "part"), (held_node, "node")))
+            old = len(part)
+            part, node = (np.concatenate([h, batch.column(c).to_numpy()]) for h, c in ((part, "part"), (node, "node")))
+            index = np.arange(len(part))
             if root is None:
-                root = node[0]
-                yield send(node[:1], node[:1], part[:1], True)
+                root, opening = node[0], part[0]
+                yield send(node[:1], node[:1], SEVERAL, part[:1])
             start = np.zeros(len(part), np.int64)
-            start[1:] = np.where(part[1:] != part[:-1], np.arange(1, len(part)), 0)
+            start[1:] = np.where(part[1:] != part[:-1], index[1:], 0)
             start = np.maximum.accumulate(start)
-            first = np.where((start == 0) & (old > 0) & (part == part[max(old - 1, 0)]), root, node[start])
-            far = np.arange(len(part)) - start > NEAR
-            far |= (start == 0) & (first != node[0])
-            far[:old] = False
-            yield send(node[far], first[far], part[far])
+            place = index - start + np.where(start == 0, place[0] if old else 0, 0)
+            first = np.where((start == 0) & (place > index), root, node[start])
+            wide = np.flatnonzero((index >= old) & ((place > NEAR) | ((place > 0) & (part == opening))))
+            yield send(node[wide], first[wide], SEVERAL)
+            full = np.flatnonzero((index >= old) & (place == NEAR + 1))
+            early = (full[:, None] - np.arange(1, NEAR + 1)).ravel()
+            yield send(node[early], np.repeat(first[full], NEAR), SEVERAL)
             for back in range(1, min(NEAR, len(part) - 1) + 1):
-                same = np.flatnonzero(part[back:] == part[:-back]) + back
+                same = np.flatnonzero((part[back:] == part[:-back]) & (place[back:] <= NEAR)) + back
                 same = same[same >= old]
-                yield send(node[same], node[same - back], part[same])
-            held_part, held_node, root = part[-NEAR:], node[-NEAR:], first[-1]
+                yield send(node[same], node[same - back], np.where(part[same] & 1, SEVERAL, 1))
+            part, node, place, root = part[-NEAR:], node[-NEAR:], place[-NEAR:], first[-1]
         if root is not None:
-            yield send(np.array([root]), np.array([root]), held_part[-1:], True)
+            closing = np.flatnonzero(part == part[-1])
+            yield send(node[closing], np.full(len(closing), root), SEVERAL)
+            yield send(np.array([root]), np.array([root]), SEVERAL, part[-1:])
 
     ordered = parts.repartitionByRange("part", "node").sortWithinPartitions("part", "node")
     ties = ordered.select("part", "node").mapInArrow(run, "a long, b long, part long, ties long")
@@ -261,7 +270,7 @@ def _components(rows: DataFrame, size: int, threshold: float) -> tuple[DataFrame
         ),
         "ngram-nodes",
     )
-    near = _neighbours(filled.select("node", F.explode("parts").alias("part")))
+    near = agreements(filled.select("node", F.explode("parts").alias("part")))
     members = stored(connected_nodes(near).withColumnRenamed("root", "cluster").join(nodes, "node"), "ngram-clusters")
     texts = rows.select("row_key", "text").join(_block_pairs(members, threshold), "row_key")
     links = stored(_links(texts, size, threshold), "ngram-links")
@@ -297,9 +306,10 @@ def drop_similar(docs: DataFrame, text: str = "text", id: str = "doc_id", size:
     Rows without any n-gram stay. Rows that repeat both id and text stay or go together.
     """
     linked, alone = _components(_rows(docs, text, id), size, threshold)
+    key = free_name(docs, "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    keepers = linked.groupBy("root").agg(first.alias("_row_key")).select("_row_key").unionByName(alone.select(F.col("row_key").alias("_row_key")))
-    return docs.withColumn("_row_key", F.xxhash64(text, id)).join(keepers, "_row_key", "left_semi").drop("_row_key")
+    keepers = linked.groupBy("root").agg(first.alias(key)).select(key).unionByName(alone.select(F.col("row_key").alias(key)))
+    return docs.withColumn(key, F.xxhash64(text, id)).join(keepers, key, "left_semi").drop(key)
 
 
 def _block_pairs(members: DataFrame, threshold: float) -> DataFrame:

@@ -45,10 +45,15 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
 
 
-def _seen_before(keys: np.ndarray) -> np.ndarray:
-    first = np.zeros(len(keys), bool)
-    first[np.unique(keys, return_index=True)[1]] = True
-    return ~first
+def _repeated_lines(keys: np.ndarray, rows: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which lines equal an earlier one of their row. Hashes find the few to compare, and the lines themselves decide."""
+    _, group, times = np.unique(keys, return_inverse=True, return_counts=True)
+    repeated, seen = np.zeros(len(keys), bool), set()
+    for i in np.flatnonzero(times[group] > 1):
+        line = (int(rows[i]), data[start[i] : end[i]].tobytes())
+        repeated[i] = line in seen
+        seen.add(line)
+    return repeated
 
 
 def judge(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,7 +73,8 @@ def judge(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, tuple[np
     filled = n > 0
     line_row = row_of(lines)
     repeated = np.zeros(len(start), bool)
-    repeated[filled] = _seen_before(mix(span_hashes(hashes, start, end) + line_row.astype(np.uint64))[filled])
+    keys = mix(span_hashes(hashes, start, end) + line_row.astype(np.uint64))
+    repeated[filled] = _repeated_lines(keys[filled], line_row[filled], data, start[filled], end[filled])
 
     at, ranges = window_starts(words.bounds, WINDOW)
     word_keys = span_hashes(hashes, words.start, words.end)

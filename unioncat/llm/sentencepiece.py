@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .spans import byte_rows, mix, row_of, slices
+from .tables import free_name
 
 #: Bytes of words whose lattices are held at once, and the longest word.
 CHUNK, LONGEST = 1 << 19, 1 << 16
@@ -218,7 +219,7 @@ def _replaced(batch: pa.RecordBatch, name: str, value: pa.Array, drop: tuple = (
 
 def encode(docs: DataFrame, model: str, text: str = "text", id: str = "doc_id", into: str = "pieces", sharpness: float = 2.0, seed: int = 0) -> DataFrame:
     """``docs`` with a column of sampled piece ids. ``model`` is a file that every worker can read."""
-    key = "_piece_key"
+    key = free_name(docs, "piece_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
