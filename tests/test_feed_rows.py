@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from unioncat.operators import reports, store
 from unioncat.sources import feed
@@ -95,3 +96,12 @@ def test_revival_attempt_is_reported(pages):
     assert got["oai:x:1"]["revived_attempt"] is True and got["oai:x:3"]["revived_attempt"] is False
     assert got["oai:x:1"]["n_deliveries"] == 3 and got["oai:x:1"]["live"] is False
     assert got["oai:x:4"]["n_keys"] == 0
+
+
+def test_record_text_keeps_what_stands_beside_the_record(spark):
+    """A made-up record with an element after its metadata."""
+    xml = ("<OAI-PMH><ListRecords><record><header><identifier>a</identifier></header><metadata/>"
+           "<about><rights>free to use</rights></about></record></ListRecords></OAI-PMH>")
+    pages = spark.createDataFrame([("s", "p", 0, xml)], "source string, path string, page_no int, xml string")
+    row = feed.split_pages(pages.withColumn("window_start", F.lit("2030-01-01").cast("timestamp"))).first()
+    assert row["record_id"] == "a" and "free to use" in row["record_xml"]

@@ -171,3 +171,13 @@ def test_unreadable_record_ends_the_run_or_is_set_aside(spark, root, scratch):
     aside = State(spark, f"{scratch}/state").quarantine.read_latest(spark).collect()
     assert {(r["path"], r["pos"], r["record_id"], r["reason"]) for r in aside} == {
         ("s/1", 1, "bad", "unparsable record"), ("s/2", -1, None, "badArgument")}
+
+
+def test_delta_between_saved_catalogues(spark, root, scratch):
+    """Equal to a comparison of two full builds."""
+    cut = common.default_cut(spark, root)
+    old = common.catalogue(spark, root, before=cut)
+    want = catalog.catalog_delta(old, catalog_jobs.rebuild_catalog(spark, root))
+    got = catalog_jobs.catalog_delta(spark, root, cut, out=scratch)
+    assert same(got, want) and want.count() > 0
+    assert catalog_jobs.catalog_delta(spark, root, out=scratch).count() == 0

@@ -67,7 +67,7 @@ def merge_records(live_store: DataFrame, holdings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("n_copies"),
         F.sort_array(F.collect_list("record_id")).alias("record_ids"),
         F.sort_array(F.collect_set("source")).alias("sources"),
-        F.flatten(F.collect_list(F.coalesce(F.col("statuses"), F.array().cast("array<string>")))).alias("_st"),
+        F.flatten(F.collect_set(F.sort_array(F.coalesce(F.col("statuses"), F.array().cast("array<string>"))))).alias("_st"),
     )
     return g.select("match_key", "_first.key_type", "_first.title", "_first.year", "is_national",
                     "n_records", "n_copies", "record_ids", "sources",

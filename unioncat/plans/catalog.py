@@ -138,9 +138,21 @@ def apply_annotation_changes(spark: SparkSession, root: str, out: str | None = N
     return versions.VersionedTable(f"{out or versions.default_root(spark, 'edits')}/edited").save(changed)
 
 
-def catalog_delta(spark: SparkSession, root: str, cut=None) -> DataFrame:
-    cut = common.default_cut(spark, root) if cut is None else cut
-    return catalog.catalog_delta(common.catalogue(spark, root, before=cut), common.catalogue(spark, root))
+def two_catalogues(spark: SparkSession, root: str, cut=None, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The catalogue over the pages before ``cut`` and the refreshed one, both for the titles that the refresh touched."""
+    st = state.State(spark, out or versions.default_root(spark, "catalogues"))
+    if not st.has("catalog"):
+        save_catalog(spark, root, st, common.default_cut(spark, root) if cut is None else cut)
+    before = st.saved["catalog"]
+    refresh_catalog(spark, root, out=st.folder)
+    after = state.State(spark, st.folder).saved["catalog"]
+    keys = st.catalog.touched(spark, after)
+    return st.catalog.read(spark, before, keys), st.catalog.read(spark, after, keys)
+
+
+def catalog_delta(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
+    """Titles that the pages since the catalogue saved under ``out`` (or since ``cut``) added, changed or removed."""
+    return catalog.catalog_delta(*two_catalogues(spark, root, cut, out))
 
 
 def search_catalog(spark: SparkSession, root: str, year_from=None, year_to=None, source=None, national=None,
@@ -189,11 +201,11 @@ def classify_shelfmarks(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_flags(spark: SparkSession, root: str) -> DataFrame:
     cls = classify_shelfmarks(spark, root)
-    return holdings.collection_flags(common.live_records(spark, root), cls)
+    return holdings.collection_flags(common.stored_records(spark, root), cls)
 
 
 def holdings_by_source(spark: SparkSession, root: str) -> DataFrame:
-    return holdings.holdings_by_source(common.live_records(spark, root), common.table(spark, root, "holdings"))
+    return holdings.holdings_by_source(common.stored_records(spark, root), common.table(spark, root, "holdings"))
 
 
 def localize_labels(spark: SparkSession, root: str, locale: str = "cs", prefix: str = "status") -> DataFrame:
@@ -210,7 +222,7 @@ def group_title_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_titles(spark: SparkSession, root: str) -> DataFrame:
-    return text.sort_titles(common.live_records(spark, root, ["title"]))
+    return text.sort_titles(common.stored_records(spark, root))
 
 
 def cross_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -218,4 +230,4 @@ def cross_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_annotations(spark: SparkSession, root: str) -> DataFrame:
-    return exchange_ops.orphan_annotations(common.live_records(spark, root), common.exchange(spark, root))
+    return exchange_ops.orphan_annotations(common.stored_records(spark, root), common.exchange(spark, root))

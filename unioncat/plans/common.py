@@ -9,6 +9,7 @@ from ..functions.marc import FIELD_COLUMNS
 from ..operators import catalog, matching, store
 from ..session import configure
 from ..sources.tables import Exchange, read_exchange, read_table
+from . import state
 
 CATALOG_INPUTS = ["title", "catalog_year"]
 
@@ -49,6 +50,20 @@ def record_store(spark: SparkSession, root: str, columns=(), full: bool = False,
     return store.record_store(p, list(columns), full=full, rules=rules)
 
 
+def saved_store(spark: SparkSession, root: str) -> state.State:
+    """The state saved for the tables as they are, with a record store; it is built if no query needed it before."""
+    configure(spark)
+    st = state.snapshot(spark, root)
+    if not st.has("store"):
+        state.save_store(st, pages(spark, root))
+    return st
+
+
+def stored_records(spark: SparkSession, root: str) -> DataFrame:
+    """Live records of the saved store with their keys, title, year, words and XML."""
+    return store.live(saved_store(spark, root).read("store"))
+
+
 def live_records(spark: SparkSession, root: str, columns=(), before=None) -> DataFrame:
     return store.live(record_store(spark, root, columns, before=before))
 

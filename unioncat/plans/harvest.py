@@ -48,6 +48,20 @@ def full_harvest(spark: SparkSession, root: str, out: str | None = None, on_reje
     return st.read("store").select("record_id", "source", "datestamp", "match_key", "key_type", "is_national", "xml")
 
 
+def resume_harvest(spark: SparkSession, root: str, cut=None, out: str | None = None) -> DataFrame:
+    """Go on with the harvest saved under ``out`` and return the store as if it had never stopped.
+
+    Only pages that it has not read are taken. Without a saved harvest, one
+    over the pages before ``cut`` comes first.
+    """
+    st = state.State(spark, out or versions.default_root(spark, "resume"))
+    if not st.has("store"):
+        cut = common.default_cut(spark, root) if cut is None else cut
+        state.save_store(st, common.pages(spark, root).where(F.col("window_start") < F.lit(cut).cast("timestamp")))
+    _harvest(spark, root, st, "set_aside", full=False)
+    return st.read("store").select(*store.STORE_COLUMNS)
+
+
 def harvest_feed(spark: SparkSession, root: str, fetch=None, until=None, since=None, per_provider: int = 1,
                  out: str | None = None) -> DataFrame:
     """Fetch every feed window by window and bring archive, store and positions up to date; one row per window.
@@ -219,17 +233,8 @@ def apply_deletes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return gone
 
 
-def saved_store(spark: SparkSession, root: str) -> state.State:
-    """The state saved for the tables as they are, with a record store; it is built if no query needed it before."""
-    common.configure(spark)
-    st = state.snapshot(spark, root)
-    if not st.has("store"):
-        state.save_store(st, common.pages(spark, root))
-    return st
-
-
 def scan_changes(spark: SparkSession, root: str, since=None, as_of=None) -> DataFrame:
-    s = saved_store(spark, root).read("store")
+    s = common.saved_store(spark, root).read("store")
     if as_of is None:
         as_of = s.agg(F.max("datestamp")).first()[0]
     return store.scan_changes(s, since, as_of)
@@ -240,7 +245,7 @@ def page_records(spark: SparkSession, root: str, after=None, size: int = 100) ->
 
     They come from a copy of the store in that order, of which a page reads only the files that hold it.
     """
-    st = saved_store(spark, root)
+    st = common.saved_store(spark, root)
     if not st.has("timeline"):
         written = st.timeline.write(store.timeline(st.read("store")))
         ranges = st.ranges.write(store.timeline_ranges(st.timeline.read(spark, written)))
@@ -249,21 +254,20 @@ def page_records(spark: SparkSession, root: str, after=None, size: int = 100) ->
 
 
 def representative_records(spark: SparkSession, root: str, keys=None) -> DataFrame:
-    return store.representative_records(store.live(saved_store(spark, root).read("store")), keys)
+    return store.representative_records(store.live(common.saved_store(spark, root).read("store")), keys)
 
 
 def lookup_records(spark: SparkSession, root: str) -> DataFrame:
     """The stored record of every identifier the holdings name."""
     ids = common.table(spark, root, "holdings").select("record_id")
-    return store.lookup_records(ids, saved_store(spark, root).read("store"))
+    return store.lookup_records(ids, common.saved_store(spark, root).read("store"))
 
 
 def record_versions(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import reports
-    p = common.pages(spark, root)
-    d = store.keyed_deliveries(p, keep_rejects=True)
-    s = store.current_versions(store.keyed_deliveries(p), [])
-    return reports.record_versions(d, s)
+    d = store.keyed_deliveries(common.pages(spark, root), keep_rejects=True)
+    d = state.stored(d.select(*dict.fromkeys([*feed.PAGE_KEY, "pos", "parse_ok", *store.STORE_COLUMNS])), "all-deliveries")
+    return reports.record_versions(d, store.current_versions(d.where("parse_ok"), []))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +284,7 @@ def catalog_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import reports
-    return reports.source_quality_report(common.record_store(spark, root), common.table(spark, root, "holdings"))
+    return reports.source_quality_report(common.saved_store(spark, root).read("store"), common.table(spark, root, "holdings"))
 
 
 def harvest_windows(spark: SparkSession, root: str, until=None) -> DataFrame:
@@ -289,15 +293,17 @@ def harvest_windows(spark: SparkSession, root: str, until=None) -> DataFrame:
     p = common.pages(spark, root)
     if until is None:
         until = p.agg(F.max("window_start")).first()[0]
-    earliest = feed.deliveries(p).groupBy("source").agg(F.min("datestamp").alias("earliest"))
-    return windows.harvest_windows(common.table(spark, root, "feeds"), earliest, until)
+    feeds = common.table(spark, root, "feeds")
+    new = p.join(dims.small(feeds.where("last_run IS NULL").select("source")), "source", "left_semi")
+    earliest = feed.deliveries(new).groupBy("source").agg(F.min("datestamp").alias("earliest"))
+    return windows.harvest_windows(feeds, earliest, until)
 
 
 def rekey_records(spark: SparkSession, root: str, rules: str = "compat", out: str | None = None) -> DataFrame:
     """Old and new key of every live record; writes the store under its new keys, and records that do not parse."""
     from ..operators import rekey
     work = out or versions.default_root(spark, "rekey")
-    live = versions.VersionedTable(f"{work}/before").save(common.live_records(spark, root, ["xml"]))
+    live = versions.VersionedTable(f"{work}/before").save(common.stored_records(spark, root))
     rows, rejects = rekey.rekey_records(live, rules)
     rows = versions.VersionedTable(f"{work}/keys").save(rows)
     new = rows.select("record_id", F.col("new_match_key").alias("match_key"), F.col("new_key_type").alias("key_type"))
@@ -308,14 +314,14 @@ def rekey_records(spark: SparkSession, root: str, rules: str = "compat", out: st
 
 def key_migration_impact(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import rekey
-    rows, _ = rekey.rekey_records(common.live_records(spark, root, ["xml"]), "clean")
+    rows, _ = rekey.rekey_records(common.stored_records(spark, root), "clean")
     return rekey.key_migration_impact(rows, common.table(spark, root, "offer_items"),
                                       common.table(spark, root, "demands"))
 
 
 def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import search
-    return search.approx_distinct_titles(common.live_records(spark, root))
+    return search.approx_distinct_titles(common.stored_records(spark, root))
 
 
 def approx_top_terms(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:

@@ -96,6 +96,11 @@ class KeyedTable(VersionedTable):
         plan = self.plan(spark, version)
         return self._layer(spark, plan, plan["rows"], None).where("NOT _gone").drop("_gone")
 
+    def touched(self, spark: SparkSession, version: int) -> DataFrame:
+        """The keys of all rows that a version wrote or took away."""
+        plan = self.plan(spark, version)
+        return self._layer(spark, plan, plan["rows"], None).select(self.key)
+
     def _layer(self, spark: SparkSession, plan: dict, folder: str, buckets: list[str] | None) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(plan["schema"]))
         paths = [f"{self.root}/{folder}/_bucket={b}" for b in buckets] if buckets else [f"{self.root}/{folder}"]

@@ -9,12 +9,20 @@ always see complete rows.
 from __future__ import annotations
 
 import json
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
 
 
+#: Hours after which a claim of a run that never ended is void.
+CLAIM_HOURS = 12
+
+
 def default_root(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
@@ -114,6 +122,31 @@ class VersionedTable:
         paths = [self._data(spark, v) for v in self._versions(spark)]
         return spark.read.parquet(*paths) if paths else None
 
+    @contextmanager
+    def claim(self, spark: SparkSession, task: str) -> Iterator[bool]:
+        """Whether this run may do ``task``: False while another one does.
+
+        A run that was lost leaves its claim behind, which ends after ``CLAIM_HOURS``.
+        """
+        Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder, name = Path(self.root), f"_ACTIVE-{task}-{uuid.uuid4().hex}"
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+        def active() -> list[str]:
+            since = time.time() * 1000 - CLAIM_HOURS * 3_600_000
+            found = fs.listStatus(folder) if fs.exists(folder) else []
+            return sorted(f.getPath().getName() for f in found if f.getPath().getName().startswith(f"_ACTIVE-{task}-") and f.getModificationTime() > since)
+
+        if active():
+            yield False
+            return
+        mine = Path(folder, name)
+        fs.createNewFile(mine)
+        try:
+            yield active()[0] == name
+        finally:
+            fs.delete(mine, False)
+
     def read_some(self, spark: SparkSession, versions: list[int]) -> DataFrame:
         return spark.read.parquet(*(self._data(spark, v) for v in versions))
 

@@ -59,7 +59,7 @@ OAI_PAGE = (
     "ListRecords:struct<"
     "record:array<struct<"
     "header:struct<_status:string,identifier:string,datestamp:string,setSpec:array<string>>,"
-    "metadata:struct<record:" + MARC_FIELDS + ",_VALUE:string>>>,"
+    "metadata:struct<record:" + MARC_FIELDS + ",_VALUE:string>,about:array<string>>>,"
     "resumptionToken:struct<_VALUE:string,_completeListSize:string,_cursor:string>>,"
     "_corrupt_record:string>"
 )
