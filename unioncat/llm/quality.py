@@ -26,6 +26,9 @@ from pyspark.sql import DataFrame
 
 from .spans import BYTE_VALUES, byte_rows, mix, prefix_hashes, row_of, slices, span_hashes, split_words, window_starts
 
+#: Texts are cleaned in slices of about this many bytes; the arrays over a slice take a hundred times as much.
+CLEANED_BYTES = 1 << 19
+
 LEAST_WORDS, WINDOW, REPEATED = 20, 8, 0.3
 SENTENCE, MARKS, MENU, CAPITALS, STUTTER, LOSS = 8, 0.3, 0.2, 0.6, 0.5, 0.5
 BOILERPLATE = ("enable javascript", "accept cookies", "terms of use", "privacy policy", "all rights reserved", "lorem ipsum")
@@ -149,7 +152,7 @@ def clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, CLEANED_BYTES):
                 figures, failed, (start, end, lines) = judge(part.column(text))
                 data = byte_rows(part.column(text))[0]
                 bad = np.diff(_sums(failed)[lines]) > 0
