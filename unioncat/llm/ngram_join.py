@@ -43,8 +43,8 @@ EMPTY = 2
 SEVERAL = 3
 #: A part that more sets than this one and so many others have brings them together alone.
 NEAR = 7
-#: Sets that a task remembers to have listed.
-SEEN = 1 << 19
+#: Sets that a task remembers to have listed, and bytes of text whose sets it works out at once.
+SEEN, TEXT_BYTES = 1 << 18, 1 << 19
 #: Sets per block, and n-grams of a block pair that are counted at once.
 BLOCK, FRAGMENT = 512, 4096
 
@@ -137,7 +137,7 @@ def _sets(rows: DataFrame, size: int, threshold: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 hashes, bounds = ngram_sets(part.column("text"), size)
                 total = np.concatenate([[0], np.cumsum(mix(hashes, 3))]).astype(np.uint64)
                 node = mix(total[bounds[1:]] - total[bounds[:-1]])

@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 from .spans import byte_rows, mix, row_of, slices
 from .tables import free_name
 
+#: Texts are encoded in slices of about this many bytes.
+TEXT_BYTES = 1 << 20
+
 #: Bytes of words whose lattices are held at once, and the longest word.
 CHUNK, LONGEST = 1 << 19, 1 << 16
 
@@ -224,7 +227,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", id: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, TEXT_BYTES):
                 keys = part.column(key).to_numpy().view(np.uint64)
                 yield _replaced(part, into, encode_batch(pieces, part.column(text), keys, sharpness), (key,))
 
