@@ -72,6 +72,17 @@ def facet_counts(catalog: DataFrame, source=None, national=None, status=None) ->
             .agg(F.count(F.lit(1)).alias("n_titles")))
 
 
+def facet_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What facet counts gain or lose where the catalogue rows ``old`` give way to ``new``."""
+    less = facet_counts(old).withColumn("n_titles", -F.col("n_titles"))
+    return add_facets(facet_counts(new).unionByName(less)).where("n_titles <> 0")
+
+
+def add_facets(counts: DataFrame) -> DataFrame:
+    """Facet counts and their later changes as one row per facet value."""
+    return counts.groupBy("facet", "value").agg(F.sum("n_titles").alias("n_titles"))
+
+
 def year_stats(catalog: DataFrame, source=None, national=None, status=None) -> DataFrame:
     every, _ = _filters(source, national, status)
     rows = catalog.where(every)

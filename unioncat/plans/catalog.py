@@ -133,7 +133,7 @@ def apply_annotation_changes(spark: SparkSession, root: str, out: str | None = N
     new = state.stored(catalog.edited_titles(old, edited, keys), "edited-rows")
     if out:
         version = st.catalog.add(*state.titles_anew(keys, new, "n_records"), before=st.saved["catalog"])
-        st.finish(st.positions.read_latest(spark), catalog=version)
+        st.finish(st.positions.read_latest(spark), catalog=version, **state.recount_facets(st, keys, new))
     changed = catalog.changed_annotations(old, new)
     return versions.VersionedTable(f"{out or versions.default_root(spark, 'edits')}/edited").save(changed)
 
@@ -179,8 +179,18 @@ def filter_annotated(spark: SparkSession, root: str, kinds=("offers", "demands",
     return search.filter_annotated(_catalogue(spark, root), kinds)
 
 
-def facet_counts(spark: SparkSession, root: str, source=None, national=None, status=None) -> DataFrame:
-    return search.facet_counts(_catalogue(spark, root), source, national, status)
+def facet_counts(spark: SparkSession, root: str, source=None, national=None, status=None, saved: str | None = None) -> DataFrame:
+    """Titles per facet value in the catalogue saved under ``saved``, or for the tables as they are.
+
+    Counts without a filter are saved by the first call, and every refresh adds what its titles change. Filtered ones are
+    counted from the catalogue.
+    """
+    st = state.State(spark, saved) if saved else saved_catalogue(spark, root)
+    if (source, national, status) != (None, None, None):
+        return search.facet_counts(st.read("catalog"), source, national, status)
+    if not st.has("facets"):
+        state.count_facets(st)
+    return state.saved_facets(st)
 
 
 def year_stats(spark: SparkSession, root: str, source=None, national=None, status=None) -> DataFrame:

@@ -149,8 +149,7 @@ def split_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_records(spark: SparkSession, root: str, escaped: bool = True) -> DataFrame:
     """Non-deleted deliveries of distinct pages parsed into typed MARC fields."""
-    d = feed.deliveries(common.pages(spark, root), escaped).where(~F.col("deleted"))
-    d = d.dropDuplicates(["source", "path", "window_start", "page_no", "page_hash", "pos"])
+    d = feed.deliveries(feed.distinct_pages(common.pages(spark, root)), escaped).where(~F.col("deleted"))
     m = F.col("marc")
     ok = m["_corrupt_record"].isNull() & m.isNotNull()
     return d.select(

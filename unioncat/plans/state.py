@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalog, dims, notices, store, word_index
+from ..operators import catalog, dims, notices, search, store, word_index
 from ..session import scratch_path, shared_dir
 from ..sources import archive, feed
 from ..sources.tables import Exchange
@@ -28,6 +28,8 @@ PAGE = ["source", "path", "window_start", "page_no"]
 NOTICE = ["demand_id", "record_id"]
 #: What the store keeps of a record besides its keys: enough to merge, index, look up and rekey it.
 STORED = ["title", "catalog_year", "words", "xml"]
+#: Changes of the facet counts that are kept apart before they are added up.
+FACET_CHANGES = 16
 
 
 class State:
@@ -38,8 +40,8 @@ class State:
         table = lambda kind, name, *keys: kind(f"{self.folder}/{name}", *keys)
         self.store, self.catalog = table(KeyedTable, "store", "record_id"), table(KeyedTable, "catalog", "match_key")
         self.words, self.postings = table(KeyedTable, "words", "match_key"), table(KeyedTable, "postings", "word", "match_key")
-        self.positions, self.pages, self.quarantine, self.outbox, self.seen, self.timeline, self.ranges, self.progress = (
-            table(VersionedTable, n) for n in ("positions", "pages", "quarantine", "outbox", "seen", "timeline", "ranges", "progress"))
+        self.positions, self.pages, self.quarantine, self.outbox, self.seen, self.timeline, self.ranges, self.progress, self.facets = (
+            table(VersionedTable, n) for n in ("positions", "pages", "quarantine", "outbox", "seen", "timeline", "ranges", "progress", "facets"))
         self.saved = self.positions.meta(spark)
 
     def has(self, name: str) -> bool:
@@ -53,9 +55,9 @@ class State:
     def finish(self, positions: DataFrame, **versions: int | list[int] | None) -> None:
         """Save the feed positions and the versions that belong to them; tables not named keep theirs.
 
-        A new store makes the old timeline void.
+        A new store makes the old timeline void, and a new catalogue the facet counts that do not come with it.
         """
-        stale = {"timeline": None} if "store" in versions else {}
+        stale = ({"timeline": None} if "store" in versions else {}) | ({"facets": None} if "catalog" in versions else {})
         self.positions.write(positions, meta={**self.saved, **stale, **versions})
         self.saved = self.positions.meta(self.spark)
 
@@ -225,7 +227,28 @@ def index_store(state: State, version: int, holdings: DataFrame, ex: Exchange, a
     written = {"catalog": state.catalog.add(*titles_anew(keys, catalog.merged_titles(members, holdings, ex, keys), "n_records"), before=before), "unindexed": []}
     if state.has("words"):
         written |= reindex_words(state, keys, word_index.title_words(members))
-    return written
+    return written | recount_facets(state, keys, state.catalog.changed(spark, written["catalog"]))
+
+
+def count_facets(state: State) -> None:
+    """Count the facets of the saved catalogue and save the counts with it."""
+    version = state.facets.write(search.facet_counts(state.read("catalog")))
+    state.finish(state.positions.read_latest(state.spark), facets=[version])
+
+
+def saved_facets(state: State) -> DataFrame:
+    """The facet counts of the saved catalogue, from its first count and all changes since."""
+    return search.add_facets(state.facets.read_some(state.spark, state.saved["facets"])).where("n_titles > 0")
+
+
+def recount_facets(state: State, keys: DataFrame, new: DataFrame) -> dict[str, list[int]]:
+    """Bring saved facet counts up to date for the titles ``keys``, whose catalogue rows are now ``new``; reads no others."""
+    if not state.has("facets"):
+        return {}
+    versions = [*state.saved["facets"], state.facets.write(search.facet_changes(state.read("catalog", keys), new))]
+    if len(versions) > FACET_CHANGES:
+        versions = [state.facets.write(search.add_facets(state.facets.read_some(state.spark, versions)).where("n_titles > 0"))]
+    return {"facets": versions}
 
 
 def touched_titles(cat: KeyedTable, before: int, records: KeyedTable, version: int, changed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,9 @@ not well-formed lands in the corrupt column.  Records are exploded with their
 parsed a second time.
 
 Everything here is narrow: no shuffle happens until records are grouped by
-identifier.  Exact duplicate page rows are recognised by a page hash, so that
-deduplication can shuffle light columns only.
+identifier, except for pages whose name occurs again.  Exact duplicate page
+rows are recognised by a page hash, so that deduplication can shuffle light
+columns only.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ XML_OPTIONS = {
 
 PAGE_KEY = ["source", "path", "window_start", "page_no", "page_hash"]
 
+#: Names of repeated pages that every task gets, eight bytes each; with more of them, all pages are compared in a shuffle.
+REPEATED_NAMES = 2_000_000
+
 
 def with_page_hash(pages: DataFrame) -> DataFrame:
     """Add ``page_hash``: two independent 64/32-bit hashes of the whole row.
@@ -42,9 +46,26 @@ def with_page_hash(pages: DataFrame) -> DataFrame:
                                                      F.hash(*cols).cast("string")))
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with exactly repeated rows once.
+
+    Feed, path, window and number name a page. Names are counted first, without reading page text, and only pages whose
+    name occurs again are compared as a whole. The text of all others stays where it is.
+    """
+    name = F.xxhash64("source", "path", "window_start", "page_no")
+    again = pages.groupBy(name.alias("_name")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_name")
+    rows = pages if "page_hash" in pages.columns else with_page_hash(pages)
+    if again.limit(REPEATED_NAMES + 1).count() > REPEATED_NAMES:
+        return rows.dropDuplicates(PAGE_KEY)
+    named, again = rows.withColumn("_name", name), F.broadcast(again)
+    repeated = named.join(again, "_name", "left_semi").dropDuplicates(PAGE_KEY)
+    return named.join(again, "_name", "left_anti").unionByName(repeated).drop("_name")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page row with its parse in column ``p`` (no shuffle); pages that have one stay as they are."""
-    return pages if "p" in pages.columns else with_page_hash(pages.select("source", "path", "window_start", "page_no", "xml")).withColumn("p", F.from_xml(F.col("xml"), schemas.OAI_PAGE, XML_OPTIONS))
+    return pages if "p" in pages.columns else with_page_hash(pages.select("source", "path", "window_start", "page_no", "xml")).withColumns({
+        "page_bytes": F.octet_length("xml"), "p": F.from_xml(F.col("xml"), schemas.OAI_PAGE, XML_OPTIONS)})
 
 
 def page_status(p: Column) -> tuple[Column, Column]:
@@ -133,7 +154,7 @@ def split_pages(pages: DataFrame) -> DataFrame:
 
 
 def _split(pages: DataFrame) -> DataFrame:
-    parsed = parse_pages(pages)
+    parsed = parse_pages(distinct_pages(pages))
     p = F.col("p")
     malformed, error = page_status(p)
     token = p["ListRecords"]["resumptionToken"]
@@ -165,7 +186,7 @@ def _split(pages: DataFrame) -> DataFrame:
     deleted_or_ok = F.coalesce(F.col("_del"), F.lit(False)) | (
         payload.isNotNull() & payload["_corrupt_record"].isNull())
     out = out.withColumn("parse_ok", F.when(F.col("error_code").isNull(), deleted_or_ok)).drop("_del", "_meta")
-    return out.dropDuplicates(["source", "path", "window_start", "page_no", "page_hash", "pos"]).drop("page_hash")
+    return out.drop("page_hash")
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
