@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import filing
-from ..operators import catalog, holdings, search, text, word_index
+from ..operators import catalog, comparison, holdings, search, text, word_index
 from ..operators import exchange as exchange_ops
 from ..sources import feed
 from . import common, state, versions
@@ -241,3 +241,13 @@ def cross_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_annotations(spark: SparkSession, root: str) -> DataFrame:
     return exchange_ops.orphan_annotations(common.stored_records(spark, root), common.exchange(spark, root))
+
+
+def collection_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many titles every two libraries' feeds share, and how many of these nobody else supplies."""
+    return comparison.collection_overlap(common.stored_records(spark, root))
+
+
+def conservation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """National titles without any conservation copy, with general copies and open offer lines that could fill the gap."""
+    return comparison.conservation_gaps(common.stored_records(spark, root), classify_shelfmarks(spark, root), common.exchange(spark, root))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dims, matching, progress, store
+from ..operators import comparison, dims, matching, progress, store
 from ..sources import feed, oai
 from . import common, state, versions
 
@@ -365,3 +365,9 @@ def open_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Records that arrived unreadable, and whether a later delivery settled the matter."""
     from ..operators import followup
     return followup.open_rejects(_all_pages(spark, root))
+
+
+def merge_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Titles, from stored and newly arrived pages together, whose merged records contradict each other."""
+    records = store.record_store(_all_pages(spark, root), ["title", "author", "year"])
+    return comparison.merge_conflicts(store.live(records))
