@@ -53,6 +53,20 @@ def test_busy_hours_are_written_by_several_tasks(spark, scratch):
     assert {r["name"] for r in got.collect()} == {*map(str, range(60)), "1"}
 
 
+def test_a_month_is_written_by_one_task_until_it_is_busy(spark, scratch):
+    days = [f"2030-0{m}-{d:02} 0{d % 7}:00:00" for m in (1, 2) for d in range(1, 29)]
+    pages = spark.createDataFrame([("A", day, day, 0, "no page") for day in days], "source string, path string, day string, page_no int, xml string")
+    pages = pages.select("source", "path", F.col("day").cast("timestamp").alias("window_start"), "page_no", "xml")
+    feeds = spark.createDataFrame([("A", "x:")], "source string, identifier_prefix string")
+    task = F.regexp_extract("file_path", r"/part-(\d+)", 1)
+    for file_bytes, spread in ((archive.FILE_BYTES, False), (20, True)):
+        archive.archive_pages(feed.parse_pages(pages), feeds, f"{scratch}/{file_bytes}", file_bytes)
+        kept = archive.read_archive(spark, f"{scratch}/{file_bytes}")
+        assert kept.count() == len(days) and kept.select("file_path").distinct().count() == len(days)
+        tasks = kept.groupBy("month").agg(F.count_distinct(task).alias("n")).collect()
+        assert len(tasks) == 2 and all((r["n"] > 1) == spread for r in tasks)
+
+
 def test_facets_follow_refreshes_and_edits(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     pages = read_table(spark, root, "feed_pages")
