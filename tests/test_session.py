@@ -2,7 +2,8 @@ import time
 
 import pytest
 
-from unioncat.plans import state
+from unioncat import session
+from unioncat.plans import common, state
 
 
 def shuffle_files(spark):
@@ -32,3 +33,18 @@ def test_stored_documents_leave_no_shuffle_files(spark):
     before = shuffle_files(spark)
     rows = tables.stored(spark.range(1000).selectExpr("id % 10 AS k").distinct(), "test-documents")
     assert not left_over(spark, before) and rows.count() == 10
+
+
+def test_tasks_stay_small_as_text_grows(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = int(spark.conf.get(name))
+    with session.small_tasks(spark, 0):
+        assert int(spark.conf.get(name)) == before
+    with session.small_tasks(spark, 100 * before * session.TASK_BYTES):
+        assert 100 * before <= int(spark.conf.get(name)) < 200 * before
+    assert int(spark.conf.get(name)) == before
+
+
+def test_pages_are_spread_without_sorting_their_text(spark, data_dir):
+    plan = common.pages(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "RoundRobin" not in plan
