@@ -89,6 +89,13 @@ def test_suggestions_among_common_words(spark, least):
     assert all(r["catalog_title"] == dict(known)[r["match_key"]] for r in got)
 
 
+def test_long_titles_ask_for_few_sizes(spark):
+    """A made-up title of 40 words, which titles of 20 to 80 words can resemble."""
+    title = spark.createDataFrame([([f"w{i:02}" for i in range(40)],)], "rare array<string>")
+    rows = similar_titles.asking(title, 0.5).groupBy("word").count().collect()
+    assert len(rows) == 21 and {r["count"] for r in rows} == {3}
+
+
 def test_suggestions_for_lists(spark, root):
     missing = {(r["list_id"], r["line_no"]) for r in lists.key_title_list(spark, root).where("NOT in_catalog").collect()}
     rows = {(r["list_id"], r["line_no"]): set(r["w"] or []) for r in lists.read_title_list(spark, root).select("list_id", "line_no", filing.words(F.col("title")).alias("w")).collect()}

@@ -30,10 +30,21 @@ def _least(size: Column, share: float) -> Column:
     return F.ceil(size * F.lit(share) - F.lit(1e-9)).cast("int")
 
 
-def prefixes(sets: DataFrame, share: float) -> DataFrame:
-    """One row per word that a set has to offer for a comparison: all but the most common ones."""
-    offered = F.slice("rare", F.lit(1), F.size("rare") - _least(F.size("rare"), share) + 1)
-    return sets.withColumn("offered", offered).withColumn("word", F.explode("offered"))
+def offered(rare: Column, share: float) -> Column:
+    """The words that a set has to offer for a comparison: all but the most common ones."""
+    return F.slice(rare, F.lit(1), F.size(rare) - _least(F.size(rare), share) + 1)
+
+
+def _band(size: Column) -> Column:
+    """Sizes by their number of binary digits."""
+    return F.length(F.bin(size))
+
+
+def asking(sets: DataFrame, share: float) -> DataFrame:
+    """One row per offered word of a set and band of sizes that a set of the given similarity can have."""
+    n = F.size("rare")
+    bands = F.sequence(_band(_least(n, share)), _band(F.floor(n / F.lit(share) + F.lit(1e-9))))
+    return sets.select("rare", F.explode(bands).alias("band")).select("band", F.explode(offered(F.col("rare"), share)).alias("word"), F.col("rare").alias("asked"))
 
 
 def most_similar(rows: DataFrame, catalog: DataFrame, min_similarity: float = 0.5) -> DataFrame:
@@ -47,17 +58,15 @@ def most_similar(rows: DataFrame, catalog: DataFrame, min_similarity: float = 0.
     known = word_sets(catalog).groupBy("words").agg(F.min(F.struct("match_key", "title")).alias("first"), F.count(F.lit(1)).alias("n_keys"))
     asked = word_sets(rows)
     counts = known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    left = prefixes(rarest_first(asked.select("words").distinct(), counts), min_similarity)
-    right = prefixes(rarest_first(known, counts), min_similarity)
     # Sizes must fit as well; as part of the join key they also break up the most common words.
-    n = F.size("rare")
-    sizes = F.sequence(_least(n, min_similarity), F.floor(n / F.lit(min_similarity) + F.lit(1e-9)).cast("int"))
-    left = left.select("word", F.explode(sizes).alias("size"), "words", F.col("offered").alias("asked"))
-    right = right.select("word", n.alias("size"), F.col("words").alias("other"), "offered")
+    left = asking(rarest_first(asked.select("words").distinct(), counts), min_similarity)
+    right = rarest_first(known, counts).select(_band(F.size("rare")).alias("band"), F.explode(offered(F.col("rare"), min_similarity)).alias("word"), F.col("rare").alias("other"))
     # A pair that shares several offered words is compared at the first of them.
-    pairs = left.join(right, ["word", "size"]).where(F.get(F.array_intersect("asked", "offered"), F.lit(0)) == F.col("word"))
-    shared = F.size(F.array_intersect("words", "other"))
-    pairs = pairs.select("words", "other", (shared / (F.size("words") + F.size("other") - shared)).alias("similarity")).where(F.col("similarity") >= min_similarity)
+    met = F.array_intersect(offered(F.col("asked"), min_similarity), offered(F.col("other"), min_similarity))
+    pairs = left.join(right, ["word", "band"]).where(F.get(met, F.lit(0)) == F.col("word"))
+    shared = F.size(F.array_intersect("asked", "other"))
+    pairs = pairs.withColumn("similarity", shared / (F.size("asked") + F.size("other") - shared)).where(F.col("similarity") >= min_similarity)
+    pairs = pairs.select(F.sort_array("asked").alias("words"), F.sort_array("other").alias("other"), "similarity")
     found = pairs.join(known.withColumnRenamed("words", "other"), "other").groupBy("words", "similarity").agg(F.min("first").alias("first"), F.sum("n_keys").alias("n_best"))
     best = found.groupBy("words").agg(F.max_by(F.struct("first", "n_best"), "similarity").alias("best"), F.max("similarity").alias("similarity"))
     return asked.join(best, "words").select(
