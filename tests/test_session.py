@@ -1,9 +1,10 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from unioncat import session
-from unioncat.plans import common, state
+from unioncat.plans import common, harvest, state
 
 
 def shuffle_files(spark):
@@ -48,3 +49,19 @@ def test_tasks_stay_small_as_text_grows(spark):
 def test_pages_are_spread_without_sorting_their_text(spark, data_dir):
     plan = common.pages(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" in plan and "RoundRobin" not in plan
+
+
+def test_tasks_follow_the_text_of_stored_records(spark, data_dir, monkeypatch):
+    told = []
+
+    def noted(session_, text_bytes):
+        told.append(text_bytes)
+        return session.small_tasks(session_, text_bytes)
+
+    root = f"{data_dir}/sf0.001"
+    xml = common.stored_records(spark, root).agg(F.sum(F.octet_length("xml"))).first()[0]
+    for module in (harvest, state):
+        monkeypatch.setattr(module, "small_tasks", noted)
+    assert harvest.rekey_records(spark, root).count() and told == [xml]
+    state.index_words(common.saved_store(spark, root))
+    assert len(told) == 2 and told[1] > 0
