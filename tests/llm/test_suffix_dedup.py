@@ -1,10 +1,12 @@
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from unioncat.llm.suffix_dedup import find_repeated_bytes
+from unioncat.llm.suffix_dedup import find_repeated_bytes, text_windows
 
 
 def plain(rows, length):
@@ -45,3 +47,19 @@ def test_matches_plain_reading(make_docs, odd_rows, strings, seed):
 def test_documents(make_docs, small_documents):
     assert found(make_docs(small_documents)) == plain(small_documents, 400)
     assert found(make_docs([])) == []
+
+
+def test_memory_does_not_grow_with_the_batch():
+    """Arrow hands a task thousands of texts at once; their windows are held for a small part of them at a time."""
+    rng = random.Random(5)
+    batch = pa.record_batch({"text": [rng.randbytes(1500).hex() for _ in range(2000)]})
+    n_windows = 0
+    tracemalloc.start()
+    try:
+        for _, _, _, found in text_windows(batch, 400, 64):
+            n_windows += len(found.start)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_windows == 2000 * (3000 - 400 + 1)
+    assert peak < 100 << 20
