@@ -181,3 +181,14 @@ def test_delta_between_saved_catalogues(spark, root, scratch):
     got = catalog_jobs.catalog_delta(spark, root, cut, out=scratch)
     assert same(got, want) and want.count() > 0
     assert catalog_jobs.catalog_delta(spark, root, out=scratch).count() == 0
+
+
+def test_catalogue_is_built_from_the_saved_store(spark, root, scratch, monkeypatch):
+    """Pages are parsed once, for the store, and what is kept of them for it leaves their text out."""
+    written, keep = [], state.stored
+    monkeypatch.setattr(state, "shared_dir", lambda _: scratch)
+    monkeypatch.setattr(state, "stored", lambda df, name: written.append((name, df.columns)) or keep(df, name))
+    common.saved_store(spark, root)
+    assert catalog_jobs.saved_catalogue(spark, root).read("catalog").count() > 0
+    parsed = [columns for name, columns in written if name == "parsed-pages"]
+    assert len(parsed) == 1 and "xml" not in parsed[0]
