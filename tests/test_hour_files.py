@@ -1,10 +1,14 @@
 """Archive folders that tasks write themselves hold what Spark's partitioned writer would put there."""
 
 import os
+import threading
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from unioncat.session import TASK_BYTES, write_tasks
 from unioncat.sources import archive, feed, hour_files
 
 
@@ -32,3 +36,18 @@ def test_an_hour_costs_one_file(spark, pages, scratch):
     archive.archive_pages(feed.parse_pages(pages), feeds, f"{scratch}/a")
     hours = [files for _, folders, files in os.walk(f"{scratch}/a/source=A") if not folders]
     assert len(hours) == 20 and all(len(files) == 1 for files in hours)
+
+
+def test_a_task_does_not_wait_for_one_folder_after_the_other(scratch, monkeypatch):
+    """Each of two files gets its name only once the other one is ready for its own."""
+    both, rename = threading.Barrier(2, timeout=20), os.replace
+    monkeypatch.setattr(hour_files.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0, taskAttemptId=lambda: 0))
+    monkeypatch.setattr(hour_files.os, "replace", lambda *names: (both.wait(), rename(*names)))
+    rows = [Row(hour=h, name=b"n", xml=b"no page", path=b"p", window_start=0, page_no=h) for h in range(2)]
+    hour_files._write_folders(rows, scratch, ["hour"], "run")
+    assert [len(files) for _, folders, files in os.walk(scratch) if not folders] == [1, 1]
+
+
+def test_tasks_grow_with_the_text(spark):
+    assert write_tasks(spark, 1000 * TASK_BYTES + 1) == 1001
+    assert write_tasks(spark, 1) == write_tasks(spark)
