@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from unioncat import schemas
 from unioncat.functions.marc import FIELD_COLUMNS
 from unioncat.operators import store
 from unioncat.sources.tables import read_table
@@ -56,3 +57,11 @@ def test_upsert_equals_full_store_and_replay_is_idempotent(spark, data_dir):
     full = store.harvest_records(pages).select(*cols)
     assert once.select(*cols).exceptAll(full).count() == 0 and full.exceptAll(once.select(*cols)).count() == 0
     assert twice.select(*cols).exceptAll(once.select(*cols)).count() == 0
+
+
+def test_keying_does_not_hand_parsed_records_on(spark):
+    """Text, words and keys are read out of a record in one step; the last steps copy short columns only."""
+    rows = store.keyed_deliveries(spark.createDataFrame([], schemas.FEED_PAGES)).select("record_id", "match_key", "words", "xml")
+    last = rows._jdf.queryExecution().optimizedPlan()
+    assert "marc" not in {a.split("#")[0] for a in last.references().mkString(" ").split()}
+    assert "marc" not in {a.split("#")[0] for a in last.children().head().output().mkString(" ").split()}
